@@ -198,7 +198,17 @@ def snapshot_fact(
 
     The calendar is an unbroken hourly spine, so its key is the reading's hour when that
     hour lies within the calendar bounds - no join needed."""
-    variation = station_variation(status).drop("previous_bikes")
+    return fact_from_variation(station_variation(status), dimension, first, last)
+
+
+def fact_from_variation(
+    variation: DataFrame,
+    dimension: DataFrame,
+    first: str = CALENDAR_FIRST,
+    last: str = CALENDAR_LAST,
+) -> DataFrame:
+    """The station-by-run fact from the per-station variation and the station dimension."""
+    variation = variation.drop("previous_bikes")
     versions = dimension.select("station_id", "version_id", "valid_from_effective", "valid_to")
     joined = point_in_time_join(variation, versions, "station_id", "ingested_at")
     return joined.select(
