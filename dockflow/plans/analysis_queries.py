@@ -194,6 +194,17 @@ def bike_type_totals_per_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+BIKE_TYPE_TOTALS_PER_RUN_SQL = """
+WITH entries AS (
+  SELECT ingested_at, station_id, unnest(num_bikes_available_types) AS m FROM station_status)
+SELECT s.ingested_at,
+       coalesce((SELECT sum(coalesce(m['mechanical'], 0)) FROM entries e WHERE e.ingested_at = s.ingested_at), 0) AS mechanical,
+       coalesce((SELECT sum(coalesce(m['ebike'], 0)) FROM entries e WHERE e.ingested_at = s.ingested_at), 0) AS ebike,
+       count(DISTINCT s.station_id) AS stations
+FROM station_status s GROUP BY s.ingested_at
+"""
+
+
 def rental_method_children(spark: SparkSession, root: str) -> DataFrame:
     """Child table of each current station's rental methods with their positions."""
     info = Tables(spark, root).information()
@@ -202,6 +213,13 @@ def rental_method_children(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+RENTAL_METHOD_CHILDREN_SQL = """
+SELECT station_id, CAST(pos - 1 AS INTEGER) AS position, rental_methods[pos] AS method
+FROM station_information, range(1, len(rental_methods) + 1) t(pos)
+WHERE rental_methods IS NOT NULL
+"""
+
+
 def repeated_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     """Reading keys occurring more than once in the reading-with-weather mart.
 
@@ -214,6 +232,13 @@ def repeated_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     return dup.select(snapshot_key("station_id", "ingested_at").alias("station_snapshot_id"), "occurrences")
 
 
+REPEATED_SNAPSHOT_KEYS_SQL = """
+SELECT station_id::VARCHAR || '_' || strftime(ingested_at, '%Y-%m-%d %H:%M:%S.%f') AS station_snapshot_id,
+       count(*) AS occurrences
+FROM station_status WHERE station_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+
 def repeated_run_loads(spark: SparkSession, root: str) -> DataFrame:
     """Runs where some station occurs in more than one row, with the loads involved."""
     s = Tables(spark, root).status()
@@ -231,6 +256,15 @@ def repeated_run_loads(spark: SparkSession, root: str) -> DataFrame:
     return runs.join(loads, "ingested_at").select("ingested_at", "rows", "stations", "repeated_stations", "loads")
 
 
+REPEATED_RUN_LOADS_SQL = """
+WITH per AS (SELECT ingested_at, station_id, count(*) AS c FROM station_status GROUP BY ALL)
+SELECT p.ingested_at, sum(c) AS rows, count(station_id) AS stations,
+       count(*) FILTER (WHERE c > 1 AND station_id IS NOT NULL) AS repeated_stations,
+       (SELECT count(DISTINCT load_id) FROM station_status s WHERE s.ingested_at = p.ingested_at) AS loads
+FROM per p GROUP BY p.ingested_at HAVING count(*) FILTER (WHERE c > 1 AND station_id IS NOT NULL) > 0
+"""
+
+
 def orphan_availability_stations(spark: SparkSession, root: str) -> DataFrame:
     """Stations in the hourly availability mart missing from the current list, with the
     number of mart rows of each."""
@@ -241,6 +275,15 @@ def orphan_availability_stations(spark: SparkSession, root: str) -> DataFrame:
     return mart.groupBy("station_id").agg(F.count(F.lit(1)).alias("mart_rows"))
 
 
+ORPHAN_AVAILABILITY_STATIONS_SQL = """
+WITH mart AS (SELECT DISTINCT station_id, is_installed, is_renting, date_trunc('hour', ingested_at) AS h
+              FROM station_status WHERE station_id IS NOT NULL)
+SELECT station_id, count(*) AS mart_rows FROM mart
+WHERE station_id NOT IN (SELECT station_id FROM station_information WHERE station_id IS NOT NULL)
+GROUP BY station_id
+"""
+
+
 def drop_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
     """One reading per station and capture time, from the first load (smallest load id
     read as a decimal number)."""
@@ -305,3 +348,8 @@ def read_days(spark: SparkSession, root: str) -> DataFrame:
 # Days read by the dashboard's access pattern (UTC dates, inclusive).
 READ_FIRST_DAY = "2026-12-01"
 READ_LAST_DAY = "2026-12-07"
+
+READ_DAYS_SQL = f"""
+SELECT station_id, ingested_at, num_bikes_available FROM station_status
+WHERE CAST(date_trunc('day', ingested_at) AS DATE) BETWEEN DATE '{READ_FIRST_DAY}' AND DATE '{READ_LAST_DAY}'
+"""

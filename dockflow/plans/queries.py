@@ -57,8 +57,8 @@ def first_forecast_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 FIRST_FORECAST_PER_HOUR_SQL = """
 SELECT time, temperature_2m, windspeed_10m, precipitation, ingested_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY time ORDER BY ingested_at, temperature_2m,
-         windspeed_10m, precipitation) AS rn FROM weather) WHERE rn = 1
+  SELECT *, row_number() OVER (PARTITION BY time ORDER BY ingested_at, temperature_2m NULLS FIRST,
+         windspeed_10m NULLS FIRST, precipitation NULLS FIRST) AS rn FROM weather) WHERE rn = 1
 """
 
 # The cutoff of the as-of forecast query.
@@ -72,8 +72,8 @@ def forecast_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 FORECAST_AS_OF_SQL = f"""
 SELECT time, temperature_2m, windspeed_10m, precipitation, ingested_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY time ORDER BY ingested_at DESC, temperature_2m DESC,
-         windspeed_10m DESC, precipitation DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY time ORDER BY ingested_at DESC, temperature_2m DESC NULLS LAST,
+         windspeed_10m DESC NULLS LAST, precipitation DESC NULLS LAST) AS rn
   FROM weather WHERE ingested_at <= TIMESTAMPTZ '{FORECAST_CUTOFF}+00') WHERE rn = 1
 """
 
@@ -87,8 +87,8 @@ def usage_with_weather(spark: SparkSession, root: str) -> DataFrame:
 _FIRST_FORECAST_CTE = """
 first_forecast AS (
   SELECT time, temperature_2m, precipitation FROM (
-    SELECT *, row_number() OVER (PARTITION BY time ORDER BY ingested_at, temperature_2m,
-           windspeed_10m, precipitation) AS rn FROM weather) WHERE rn = 1)
+    SELECT *, row_number() OVER (PARTITION BY time ORDER BY ingested_at, temperature_2m NULLS FIRST,
+           windspeed_10m NULLS FIRST, precipitation NULLS FIRST) AS rn FROM weather) WHERE rn = 1)
 """
 
 USAGE_WITH_WEATHER_SQL = f"""
@@ -129,6 +129,16 @@ def station_variation(spark: SparkSession, root: str) -> DataFrame:
     return marts.station_variation(Tables(spark, root).status())
 
 
+STATION_VARIATION_SQL = """
+SELECT station_id, date_trunc('hour', ingested_at) AS snapshot_hour, ingested_at, num_bikes_available,
+       num_docks_available, lag(num_bikes_available) OVER w AS previous_bikes,
+       num_bikes_available - lag(num_bikes_available) OVER w AS variation
+FROM station_status
+WINDOW w AS (PARTITION BY station_id ORDER BY ingested_at, CAST(load_id AS VARCHAR),
+             num_bikes_available NULLS FIRST, num_docks_available NULLS FIRST)
+"""
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-run dashboard rollup in Paris local time."""
     t = Tables(spark, root)

@@ -21,17 +21,18 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder jobs write below: the cluster's ``spark.checkpoint.dir``.
 
-    Jobs that publish tables or keep streaming progress write below it when no explicit
-    location is given, so that lost executors or a restarted driver find the data again.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    Jobs that publish tables, keep streaming progress or cut lineage with ``checkpoint()``
+    write below it, so that lost executors or a restarted driver find the data again. When
+    the session names no checkpoint folder, the session's warehouse folder
+    (``spark.sql.warehouse.dir``) is used and made the checkpoint folder as well."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; give the job an explicit output folder "
-            "or configure a shared checkpoint folder for the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
