@@ -70,20 +70,27 @@ def with_previous(
     Rows are ordered by ``order``; ``bucket`` must be non-decreasing along that order
     (for example the hour of the first order column). NULL for a key's first row. Gaps in
     time are ignored: the preceding row may lie in any earlier bucket.
-    """
-    rank = F.struct(*_cols(order))
+
+    One window pass per (key, bucket) yields the in-bucket ``lag``, the row's rank and the
+    bucket's last value; the last values (one row per bucket) are shifted by one bucket
+    per key and joined back to the first row of each bucket."""
     inside = Window.partitionBy(key, bucket).orderBy(*_cols(order))
-    rows = df.withColumn("_prev_inside", F.lag(value).over(inside)).withColumn(
-        "_first_in_bucket", F.row_number().over(inside) == 1
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = df.select(
+        "*",
+        F.lag(value).over(inside).alias("_prev_inside"),
+        F.row_number().over(inside).alias("_rank"),
+        F.last(value).over(whole).alias("_last"),
     )
     tails = (
-        df.groupBy(key, bucket)
-        .agg(F.max_by(F.col(value), rank).alias("_last"))
+        rows.where(F.col("_rank") == 1)
+        .select(key, bucket, "_last")
         .withColumn("_prev_bucket_last", F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)))
-        .select(key, bucket, "_prev_bucket_last")
+        .where(F.col("_prev_bucket_last").isNotNull())
+        .select(key, bucket, F.lit(1).alias("_rank"), "_prev_bucket_last")
     )
-    joined = rows.join(tails, [key, bucket], "left")
+    joined = rows.join(tails, [key, bucket, "_rank"], "left")
     return joined.withColumn(
         previous,
-        F.when(F.col("_first_in_bucket"), F.col("_prev_bucket_last")).otherwise(F.col("_prev_inside")),
-    ).drop("_prev_inside", "_first_in_bucket", "_prev_bucket_last")
+        F.when(F.col("_rank") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_inside")),
+    ).drop("_prev_inside", "_rank", "_last", "_prev_bucket_last")

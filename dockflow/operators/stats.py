@@ -1,91 +1,22 @@
 """Statistics written as plain aggregates, so they combine map-side and scale out.
 
-Pearson correlation and least squares are computed from sums of products; a grouped call
-costs one aggregation with partial combining and never collects rows.
+Readings share the forecast of their hour, so a correlation or regression of a reading
+measure against forecast features only needs the measure's sufficient statistics per
+hour (:func:`moments`); those few rows meet the forecasts and are aggregated once more.
+The results equal the row-level formulas.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def correlation_table(df: DataFrame, target: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and feature: ``feature``, ``correlation`` and ``pairs``.
-
-    Uses Spark's ``corr`` for the coefficient (a numerically stable streaming algorithm)
-    guarded by the pair count and both variances, so constant columns give NULL."""
-    parts = []
-    for feat in features:
-        both = F.col(target).isNotNull() & F.col(feat).isNotNull()
-        yv = F.when(both, F.col(target).cast("double"))
-        xv = F.when(both, F.col(feat).cast("double"))
-        aggs = [
-            F.count(yv).alias("pairs"),
-            F.var_pop(xv).alias("_vx"),
-            F.var_pop(yv).alias("_vy"),
-            F.covar_pop(yv, xv).alias("_cov"),
-        ]
-        g = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-        corr = F.when(
-            (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-            F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")),
-        )
-        parts.append(g.select(*by, F.lit(feat).alias("feature"), corr.alias("correlation"), "pairs"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def least_squares(df: DataFrame, target: str, features: Sequence[str], singular_tol: float = 1e-9) -> DataFrame:
-    """Ordinary least squares ``target = intercept + sum(b_i * feature_i)`` over rows with
-    all values non-NULL, each row weighing one.
-
-    One aggregation collects the centred cross-products (a (k+1)x(k+1) system, k features);
-    the tiny normal equations are solved on the driver. Returns ``term``, ``coefficient``
-    and ``rows``; coefficients are NULL when the fit is not unique."""
-    import numpy as np
-
-    cols = [target, *features]
-    complete = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols))).select(
-        *[F.col(c).cast("double").alias(c) for c in cols]
-    )
-    means = [F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)]
-    stats = complete.agg(F.count(F.lit(1)).alias("n"), *means).first()
-    n = int(stats["n"])
-    mu = [stats[f"m_{i}"] for i in range(len(cols))]
-    coeffs: list[float | None] = [None] * (len(features) + 1)
-    if n > 0:
-        centred = [F.col(c) - F.lit(mu[i]) for i, c in enumerate(cols)]
-        prods = []
-        for i in range(len(cols)):
-            for j in range(i, len(cols)):
-                prods.append(F.sum(centred[i] * centred[j]).alias(f"s_{i}_{j}"))
-        s = complete.agg(*prods).first()
-        k = len(features)
-        xtx = np.zeros((k, k))
-        xty = np.zeros(k)
-        for a in range(k):
-            xty[a] = s[f"s_0_{a + 1}"]
-            for b in range(a, k):
-                xtx[a, b] = xtx[b, a] = s[f"s_{a + 1}_{b + 1}"]
-        scale = max(np.abs(np.diag(xtx)).max(), 1.0) if k else 1.0
-        if k == 0 or np.linalg.matrix_rank(xtx, tol=singular_tol * scale) == k:
-            beta = np.linalg.solve(xtx, xty) if k else np.zeros(0)
-            intercept = mu[0] - float(np.dot(beta, mu[1:]))
-            coeffs = [float(intercept), *[float(b) for b in beta]]
-    spark = df.sparkSession
-    rows = [(t, c, n) for t, c in zip(["intercept", *features], coeffs)]
-    return spark.createDataFrame(rows, "term string, coefficient double, rows bigint")
-
-
 def moments(df: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
     """Sufficient statistics of ``y`` per group: rows, non-NULL count, sum, sum of squares,
-    minimum and maximum. Readings share their hour's forecast, so statistics per hour are
-    all that a correlation or regression against the forecast needs."""
+    minimum and maximum (``_rows``, ``_n``, ``_sy``, ``_syy``, ``_ymin``, ``_ymax``)."""
     yv = F.col(y).cast("double")
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -97,35 +28,51 @@ def moments(df: DataFrame, y: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def correlation_from_moments(m: DataFrame, feature: str, by: Sequence[str] = ()) -> DataFrame:
-    """Population Pearson correlation of ``y`` with a ``feature`` that is constant within
-    each row of :func:`moments` output. NULL with fewer than two pairs or when either side
-    is constant over the pairs. Returns ``by``, ``feature``, ``correlation``, ``pairs``."""
-    x = F.col(feature).cast("double")
-    use = x.isNotNull() & (F.col("_n") > 0)
-    n = F.sum(F.when(use, F.col("_n")))
-    sx = F.sum(F.when(use, x * F.col("_n")))
-    sxx = F.sum(F.when(use, x * x * F.col("_n")))
-    sy = F.sum(F.when(use, F.col("_sy")))
-    syy = F.sum(F.when(use, F.col("_syy")))
-    sxy = F.sum(F.when(use, x * F.col("_sy")))
-    aggs = [
-        n.alias("pairs"), sx.alias("_sx"), sxx.alias("_sxx"), sy.alias("_sy"), syy.alias("_syy"),
-        sxy.alias("_sxy"),
-        F.min(F.when(use, x)).alias("_xmin"), F.max(F.when(use, x)).alias("_xmax"),
-        F.min(F.when(use, F.col("_ymin"))).alias("_ymin"), F.max(F.when(use, F.col("_ymax"))).alias("_ymax"),
-    ]
+def correlations_from_moments(m: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Population Pearson correlation of ``y`` with each feature, where each feature is
+    constant within a row of :func:`moments` output, over pairs with both values.
+
+    NULL with fewer than two pairs or when either side is constant over the pairs (checked
+    exactly with minimum and maximum, not through a rounded variance). All features are
+    computed in one aggregation. Returns ``by``, ``feature``, ``correlation``, ``pairs``."""
+    aggs = []
+    for i, feat in enumerate(features):
+        x = F.col(feat).cast("double")
+        use = x.isNotNull() & (F.col("_n") > 0)
+        aggs += [
+            F.sum(F.when(use, F.col("_n"))).alias(f"n{i}"),
+            F.sum(F.when(use, x * F.col("_n"))).alias(f"sx{i}"),
+            F.sum(F.when(use, x * x * F.col("_n"))).alias(f"sxx{i}"),
+            F.sum(F.when(use, F.col("_sy"))).alias(f"sy{i}"),
+            F.sum(F.when(use, F.col("_syy"))).alias(f"syy{i}"),
+            F.sum(F.when(use, x * F.col("_sy"))).alias(f"sxy{i}"),
+            F.min(F.when(use, x)).alias(f"xmin{i}"),
+            F.max(F.when(use, x)).alias(f"xmax{i}"),
+            F.min(F.when(use, F.col("_ymin"))).alias(f"ymin{i}"),
+            F.max(F.when(use, F.col("_ymax"))).alias(f"ymax{i}"),
+        ]
     g = m.groupBy(*by).agg(*aggs) if by else m.agg(*aggs)
-    npairs = F.col("pairs").cast("double")
-    cov = F.col("_sxy") / npairs - (F.col("_sx") / npairs) * (F.col("_sy") / npairs)
-    vx = F.col("_sxx") / npairs - F.pow(F.col("_sx") / npairs, 2)
-    vy = F.col("_syy") / npairs - F.pow(F.col("_sy") / npairs, 2)
-    ok = (F.col("pairs") >= 2) & (F.col("_xmin") < F.col("_xmax")) & (F.col("_ymin") < F.col("_ymax"))
-    corr = F.when(ok & (vx > 0) & (vy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
-    return g.select(
-        *by, F.lit(feature).alias("feature"), corr.alias("correlation"),
-        F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint").alias("pairs"),
-    )
+    per_feature = []
+    for i, feat in enumerate(features):
+        n = F.col(f"n{i}").cast("double")
+        mx, my = F.col(f"sx{i}") / n, F.col(f"sy{i}") / n
+        cov = F.col(f"sxy{i}") / n - mx * my
+        vx = F.col(f"sxx{i}") / n - mx * mx
+        vy = F.col(f"syy{i}") / n - my * my
+        ok = (
+            (F.col(f"n{i}") >= 2)
+            & (F.col(f"xmin{i}") < F.col(f"xmax{i}"))
+            & (F.col(f"ymin{i}") < F.col(f"ymax{i}"))
+        )
+        r = F.when(ok & (vx > 0) & (vy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+        per_feature.append(
+            F.struct(
+                F.lit(feat).alias("feature"),
+                r.alias("correlation"),
+                F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("pairs"),
+            )
+        )
+    return g.select(*by, F.inline(F.array(*per_feature)))
 
 
 def least_squares_from_moments(m: DataFrame, features: Sequence[str], singular_tol: float = 1e-10) -> DataFrame:
@@ -133,8 +80,8 @@ def least_squares_from_moments(m: DataFrame, features: Sequence[str], singular_t
     :func:`moments` output) plus an intercept, over pairs where all features are non-NULL.
 
     One aggregation builds the normal equations; the (k+1)-square system is solved on the
-    driver. Returns ``term``, ``coefficient`` and ``rows``; NULL coefficients when the fit
-    is not unique."""
+    driver after scaling to a unit diagonal. Returns ``term``, ``coefficient`` and
+    ``rows``; NULL coefficients when the fit is not unique."""
     import numpy as np
 
     xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
@@ -157,7 +104,6 @@ def least_squares_from_moments(m: DataFrame, features: Sequence[str], singular_t
             xty[i] = s[f"xy_{i}"]
             for j in range(i, k):
                 xtx[i, j] = xtx[j, i] = s[f"xx_{i}_{j}"]
-        # Scale columns to unit diagonal before judging rank and solving.
         d = np.sqrt(np.where(np.diag(xtx) > 0, np.diag(xtx), 1.0))
         scaled = xtx / np.outer(d, d)
         if np.linalg.matrix_rank(scaled, tol=singular_tol) == k:

@@ -39,16 +39,13 @@ def _hourly_moments(t: Tables) -> DataFrame:
 def weather_availability_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of bikes available with forecast precipitation and with
     temperature over all readings (pairs with both values)."""
-    m = _hourly_moments(Tables(spark, root))
-    return reduce(DataFrame.unionByName, [stats.correlation_from_moments(m, f) for f in WEATHER_FEATURES])
+    return stats.correlations_from_moments(_hourly_moments(Tables(spark, root)), WEATHER_FEATURES)
 
 
 def correlation_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
     """The weather correlation per Paris local hour of day."""
     m = _hourly_moments(Tables(spark, root)).withColumn("hour", local_hour("snapshot_hour"))
-    return reduce(
-        DataFrame.unionByName, [stats.correlation_from_moments(m, f, ["hour"]) for f in WEATHER_FEATURES]
-    )
+    return stats.correlations_from_moments(m, WEATHER_FEATURES, ["hour"])
 
 
 def rain_vs_dry_availability(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +58,7 @@ def rain_vs_dry_availability(spark: SparkSession, root: str) -> DataFrame:
     )
     return labelled.groupBy("hour", "weather").agg(
         F.sum("_rows").cast("bigint").alias("readings"),
-        (F.sum("_sy") / F.sum("_n")).alias("avg_bikes_available"),
+        F.try_divide(F.sum("_sy"), F.sum("_n")).alias("avg_bikes_available"),
     )
 
 

@@ -52,11 +52,16 @@ class Warehouse:
     """Published tables under one folder: ``raw/<table>``, ``models/<table>``,
     ``history/station_history`` (versioned) and ``ops/<table>`` (quarantine, reports)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, raw_source: str | None = None):
         self.spark = ensure_utc(spark)
         self.root = root.rstrip("/")
+        self.raw_source = raw_source.rstrip("/") if raw_source else None
 
     def raw_path(self, name: str) -> str:
+        """Raw tables live in the warehouse, or - read-only - in a source folder of
+        ``<name>.parquet`` files."""
+        if self.raw_source:
+            return f"{self.raw_source}/{name}.parquet"
         return f"{self.root}/raw/{name}"
 
     def model_path(self, name: str) -> str:
@@ -79,6 +84,8 @@ class Warehouse:
 
     def seed_raw(self, source_root: str) -> None:
         """Copy raw tables from a folder of ``<name>.parquet`` files (initial load)."""
+        if self.raw_source:
+            raise ValueError("a warehouse reading a source folder cannot be seeded")
         for name in RAW_TABLES:
             if not self.has_raw(name):
                 replace(self.spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet"), self.raw_path(name))

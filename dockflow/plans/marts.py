@@ -114,11 +114,16 @@ def run_summary(status: DataFrame, weather: DataFrame) -> DataFrame:
     All readings of a run share one hour and hence one forecast, so readings are first
     reduced to one row per run and only those rows meet the forecasts: the mean forecast
     over a run's readings is the forecast itself."""
+    # Two explicit levels instead of a distinct aggregate: (run, station) first, so the
+    # distinct count is a plain count and both levels combine map-side.
+    per_station = status.groupBy("ingested_at", "station_id").agg(
+        F.count("num_bikes_available").alias("_n"), F.sum("num_bikes_available").alias("_s")
+    )
     per_run = (
-        status.groupBy("ingested_at")
+        per_station.groupBy("ingested_at")
         .agg(
-            F.count_distinct("station_id").alias("station_count"),
-            F.avg("num_bikes_available").alias("avg_bikes_available"),
+            F.count("station_id").alias("station_count"),
+            F.try_divide(F.sum("_s"), F.sum("_n")).alias("avg_bikes_available"),
         )
         .withColumn("snapshot_hour", hour_bucket("ingested_at"))
     )
