@@ -1,10 +1,11 @@
 """The type-2 station history fed by a stream of captured station lists.
 
-Every micro-batch appends its rows to an observation log (its own ``batch_id=N`` folder),
-then writes the next history version. When all captures of the batch are newer than the
-history, they are folded onto it (:func:`scd2_extend`); a capture arriving late is placed
-by its capture time by rebuilding the history from the log. Each history version records
-the batch that produced it, so a replayed batch is not applied twice.
+Every micro-batch appends its rows to an observation log (its own ``stream=S/batch_id=N``
+folder, overwritten on replay), then writes the next history version. When all captures of
+the batch are newer than every capture in the history, they are folded onto it
+(:func:`scd2_extend`); otherwise - a capture arriving late, or a batch replayed after its
+history was written - the history is rebuilt from the whole log, placing every capture by
+its capture time. Either way the result depends only on the log, so replays are safe.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from dockflow.operators.history import scd2_extend, scd2_from_observations
 from dockflow.plans.marts import STATION_COLUMNS, TRACKED
 from dockflow.sources.store import VersionedTable, path_exists
+from dockflow.streaming.ingest import BATCH, STREAM, stream_tag
 
-BATCH = "batch_id"
 APPLIED = "applied_through"
 
 
@@ -25,44 +26,37 @@ class DimensionTracker:
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = VersionedTable(spark, f"{self.root}/station_history")
+        self.tag = "default"
 
     @property
     def log(self) -> str:
         return f"{self.root}/observations"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*STATION_COLUMNS, "captured_at")
-        rows.write.mode("overwrite").parquet(f"{self.log}/{BATCH}={batch_id}")
-        version = self.history.current_version()
-        stored = self.history.read() if version else None
-        if stored is not None:
-            marks = stored.agg(F.max(BATCH).alias("b"), F.max(APPLIED).alias("a")).first()
-            if marks["b"] >= batch_id:
-                return
-            applied = marks["a"]
-        else:
-            applied = None
-        logged = self.spark.read.parquet(self.log).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        bounds = self.spark.read.parquet(f"{self.log}/{BATCH}={batch_id}").agg(
+        slot = f"{self.log}/{STREAM}={self.tag}/{BATCH}={batch_id}"
+        batch.select(*STATION_COLUMNS, "captured_at").write.mode("overwrite").parquet(slot)
+        bounds = self.spark.read.parquet(slot).agg(
             F.min("captured_at").alias("lo"), F.max("captured_at").alias("hi")
         ).first()
         if bounds["hi"] is None:
             return
+        stored = self.history.read() if self.history.current_version() else None
+        applied = stored.agg(F.max(APPLIED).alias("a")).first()["a"] if stored is not None else None
         if stored is not None and bounds["lo"] > applied:
-            new = self.spark.read.parquet(f"{self.log}/{BATCH}={batch_id}")
-            history = scd2_extend(stored.drop(BATCH, APPLIED), new, "station_id", TRACKED, "captured_at")
+            new = self.spark.read.parquet(slot)
+            history = scd2_extend(stored.drop(APPLIED), new, "station_id", TRACKED, "captured_at")
             through = bounds["hi"]
         else:
+            logged = self.spark.read.parquet(self.log).drop(STREAM, BATCH)
             history = scd2_from_observations(logged, "station_id", TRACKED, "captured_at", STATION_COLUMNS)
-            through = max(bounds["hi"], applied) if applied is not None else bounds["hi"]
-        self.history.write(
-            history.withColumn(BATCH, F.lit(batch_id)).withColumn(APPLIED, F.lit(through).cast("timestamp"))
-        )
+            through = logged.agg(F.max("captured_at").alias("m")).first()["m"]
+        self.history.write(history.withColumn(APPLIED, F.lit(through).cast("timestamp")))
 
     def current(self) -> DataFrame:
-        return self.history.read().drop(BATCH, APPLIED)
+        return self.history.read().drop(APPLIED)
 
     def run(self, stream: DataFrame, checkpoint: str) -> DataFrame:
+        self.tag = stream_tag(checkpoint)
         query = (
             stream.writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", checkpoint)

@@ -4,7 +4,8 @@
   run still updates its hour, so no hour is ever closed). Each micro-batch carries the
   new totals of the groups it touched and rewrites only the day partitions they fall in.
 * Readings with weather: each batch of readings is enriched with the current first
-  forecast of its hour and written to its own ``(day, batch_id)`` partitions; a batch of
+  forecast of its hour and written to its own ``(day, load)`` partitions (``load`` names
+  the stream and batch); a batch of
   forecasts updates the first-forecast table and rewrites the mart days whose hours got
   an earlier-captured (or a first) forecast.
 * The per-run rollup is recomputed for the days a batch touched, from the mart.
@@ -32,8 +33,10 @@ from dockflow.operators.joins import enrich_by_bucket
 from dockflow.operators.ordered import keep_first
 from dockflow.sources.store import VersionedTable, path_exists
 
+from dockflow.streaming.ingest import stream_tag
+
 DAY = "day"
-BATCH = "batch_id"
+LOAD = "load"
 MART_KEYS = ["station_id", "is_installed", "is_renting", "snapshot_hour"]
 
 
@@ -96,6 +99,7 @@ class WeatherMartStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.forecasts = VersionedTable(spark, f"{self.root}/first_forecast")
+        self.tag = "default"
 
     @property
     def mart(self) -> str:
@@ -127,10 +131,10 @@ class WeatherMartStream:
         rows = enriched.select(
             "station_id", "ingested_at", "num_bikes_available", "temperature_2m", "precipitation",
             snapshot_key("station_id", "ingested_at").alias("station_snapshot_id"),
-            utc_day("ingested_at").alias(DAY), F.lit(batch_id).alias(BATCH),
+            utc_day("ingested_at").alias(DAY), F.lit(f"{self.tag}-{batch_id}").alias(LOAD),
         ).persist()
         days = _days_of(rows, "ingested_at")
-        _overwrite_days(rows, self.mart, [DAY, BATCH])
+        _overwrite_days(rows, self.mart, [DAY, LOAD])
         rows.unpersist()
         self._refresh_summary(days)
 
@@ -138,17 +142,20 @@ class WeatherMartStream:
     def add_forecasts(self, batch: DataFrame, batch_id: int) -> None:
         fresh = keep_first(batch.select("time", "temperature_2m", "windspeed_10m", "precipitation", "ingested_at"),
                            ["time"], ["ingested_at"])
+        # Keeping the earliest capture per hour is idempotent, so a replayed batch changes
+        # nothing and rewrites no mart day.
         version = self.forecasts.current_version()
         if version:
             current = self.forecasts.read()
-            if current.agg(F.max(BATCH).alias("b")).first()["b"] >= batch_id:
-                return
-            combined = keep_first(current.drop(BATCH).unionByName(fresh), ["time"], ["ingested_at"])
-            changed = combined.join(current.drop(BATCH), combined.columns, "left_anti").select("time")
+            combined = keep_first(current.unionByName(fresh), ["time"], ["ingested_at"])
+            changed = combined.join(current, ["time", "ingested_at"], "left_anti").select("time")
         else:
             combined = fresh
             changed = fresh.select("time")
-        self.forecasts.write(combined.withColumn(BATCH, F.lit(batch_id)))
+        hours_changed = changed.limit(1).count() > 0
+        if not hours_changed:
+            return
+        self.forecasts.write(combined)
         hours = [r[0] for r in changed.distinct().collect()]
         if not hours or not path_exists(self.spark, self.mart):
             return
@@ -163,9 +170,9 @@ class WeatherMartStream:
         )
         redone = enrich_by_bucket(base, self._hourly(), "snapshot_hour").select(
             "station_id", "ingested_at", "num_bikes_available", "temperature_2m", "precipitation",
-            "station_snapshot_id", DAY, BATCH,
+            "station_snapshot_id", DAY, LOAD,
         ).checkpoint()
-        _overwrite_days(redone, self.mart, [DAY, BATCH])
+        _overwrite_days(redone, self.mart, [DAY, LOAD])
 
     # rollup --------------------------------------------------------------------
     def _refresh_summary(self, days: list) -> None:
@@ -192,6 +199,7 @@ class WeatherMartStream:
     # driving -------------------------------------------------------------------
     def run(self, readings: DataFrame | None, forecasts: DataFrame | None, checkpoint: str) -> None:
         """Process available forecasts, then available readings, each once."""
+        self.tag = stream_tag(checkpoint)
         if forecasts is not None:
             q = (forecasts.writeStream.foreachBatch(self.add_forecasts)
                  .option("checkpointLocation", f"{checkpoint}/forecasts").trigger(availableNow=True).start())
@@ -202,7 +210,7 @@ class WeatherMartStream:
             q.awaitTermination()
 
     def usage(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart).drop(DAY, BATCH)
+        return self.spark.read.parquet(self.mart).drop(DAY, LOAD)
 
     def run_summary(self) -> DataFrame:
         return self.spark.read.parquet(self.summary).drop(DAY)
