@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections import Counter
 
@@ -59,3 +61,11 @@ def duckdb_rows(sql: str, tables: dict[str, str], columns: list[str]) -> Counter
 def raw_tables(root: str) -> dict[str, str]:
     names = ["station_status", "station_lists", "station_information", "weather", "landed_payloads"]
     return {n: f"{root}/{n}.parquet" for n in names}
+
+
+def formatted_plan(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
