@@ -121,6 +121,27 @@ def forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+FORECAST_REVISIONS_SQL = """
+WITH per_fetch AS (
+  SELECT time, ingested_at,
+         arg_min(struct_pack(t := temperature_2m, p := precipitation),
+                 struct_pack(t := coalesce(temperature_2m, -1e308), p := coalesce(precipitation, -1e308))) AS v
+  FROM weather GROUP BY time, ingested_at)
+SELECT time, count(*) AS fetches, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       arg_min(v, ingested_at).t AS first_temperature, arg_max(v, ingested_at).t AS last_temperature,
+       arg_max(v, ingested_at).t - arg_min(v, ingested_at).t AS temperature_change,
+       arg_min(v, ingested_at).p AS first_precipitation, arg_max(v, ingested_at).p AS last_precipitation
+FROM per_fetch GROUP BY time
+"""
+
+WEATHER_COVERAGE_SQL = """
+SELECT count(*) AS readings,
+       count(*) FILTER (WHERE date_trunc('hour', ingested_at) IN (SELECT time FROM weather)) AS matched,
+       matched / readings AS ratio
+FROM station_status
+"""
+
+
 def volume_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard volume indicators as ``(kpi, value)`` rows: runs collected, stations
     tracked (distinct stations ever reporting), largest run, days of history (Paris local
@@ -173,6 +194,17 @@ def bike_type_children(spark: SparkSession, root: str) -> DataFrame:
                        F.explode("_m").alias("vehicle_type", "count"))
 
 
+BIKE_TYPE_CHILDREN_SQL = """
+WITH lists AS (
+  SELECT station_id, ingested_at, load_id, generate_subscripts(num_bikes_available_types, 1) AS i,
+         num_bikes_available_types AS types
+  FROM station_status)
+SELECT station_id, ingested_at, load_id, CAST(i - 1 AS INTEGER) AS position,
+       unnest(map_keys(types[i])) AS vehicle_type, unnest(map_values(types[i])) AS count
+FROM lists
+"""
+
+
 def bike_type_totals_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Per run, total mechanical and electric bikes from the nested counts."""
     s = Tables(spark, root).status()

@@ -18,6 +18,89 @@ from dockflow.tables import Tables
 LISTED_COLUMNS = ["station_code", "name", "lat", "lon", "capacity", "rental_methods"]
 
 
+# Plain-SQL statement of the history: one row per (station, capture), a version opening at
+# the first row and wherever name or capacity differs from the previous row.
+_HISTORY_CTE = """
+lists_once AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY station_id, captured_at
+      ORDER BY station_code NULLS FIRST, name NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST,
+               capacity NULLS FIRST, rental_methods NULLS FIRST) AS rn
+    FROM station_lists) WHERE rn = 1),
+marked AS (
+  SELECT *, lag(captured_at) OVER w AS prev_at, lag(name) OVER w AS prev_name,
+         lag(capacity) OVER w AS prev_capacity
+  FROM lists_once WINDOW w AS (PARTITION BY station_id ORDER BY captured_at)),
+history AS (
+  SELECT station_id, station_code, name, lat, lon, capacity, rental_methods,
+         md5(station_id::VARCHAR || '_' || strftime(captured_at, '%Y-%m-%d %H:%M:%S.%f')) AS version_id,
+         captured_at AS valid_from,
+         lead(captured_at) OVER (PARTITION BY station_id ORDER BY captured_at) AS valid_to
+  FROM marked
+  WHERE prev_at IS NULL OR name IS DISTINCT FROM prev_name OR capacity IS DISTINCT FROM prev_capacity),
+dimension AS (
+  SELECT station_id, station_code, name, lat, lon, capacity, version_id,
+         CASE WHEN valid_from = min(valid_from) OVER (PARTITION BY station_id)
+              THEN TIMESTAMPTZ '1900-01-01 00:00:00+00' ELSE valid_from END AS valid_from_effective,
+         valid_from, valid_to
+  FROM history)
+"""
+
+SCD2_FROM_CAPTURES_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history"
+
+STATION_DIMENSION_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM dimension"
+
+CURRENT_STATION_VERSIONS_SQL = f"WITH {_HISTORY_CTE} SELECT * FROM history WHERE valid_to IS NULL"
+
+ONE_CURRENT_VERSION_SQL = f"""WITH {_HISTORY_CTE}
+SELECT station_id, count(*) AS open_versions FROM dimension WHERE valid_to IS NULL
+GROUP BY station_id HAVING count(*) > 1"""
+
+_VERSIONED_READINGS_CTE = f"""{_HISTORY_CTE},
+versioned AS (
+  SELECT s.*, d.version_id, d.capacity
+  FROM station_status s LEFT JOIN dimension d
+    ON s.station_id = d.station_id AND s.ingested_at >= d.valid_from_effective
+   AND (d.valid_to IS NULL OR s.ingested_at < d.valid_to))
+"""
+
+POINT_IN_TIME_VERSIONS_SQL = f"""WITH {_VERSIONED_READINGS_CTE}
+SELECT station_id, ingested_at, load_id, num_bikes_available, version_id, capacity FROM versioned"""
+
+CAPACITY_AT_READING_CHECK_SQL = f"""WITH {_VERSIONED_READINGS_CTE}
+SELECT station_id, ingested_at, num_bikes_available, capacity FROM versioned
+WHERE capacity IS NOT NULL AND (num_bikes_available < 0 OR num_bikes_available > capacity)"""
+
+SNAPSHOT_FACT_SQL = f"""WITH {_VERSIONED_READINGS_CTE},
+fact AS (
+  SELECT station_id, ingested_at, num_bikes_available, num_docks_available,
+         num_bikes_available - lag(num_bikes_available) OVER (
+           PARTITION BY station_id ORDER BY ingested_at, CAST(load_id AS VARCHAR),
+           num_bikes_available NULLS FIRST, num_docks_available NULLS FIRST) AS variation,
+         version_id AS station_version_id,
+         CASE WHEN date_trunc('hour', ingested_at) BETWEEN TIMESTAMPTZ '2026-07-01 00:00:00+00'
+                   AND TIMESTAMPTZ '2026-12-31 23:00:00+00'
+              THEN date_trunc('hour', ingested_at) END AS time_id,
+         station_id::VARCHAR || '_' || strftime(ingested_at, '%Y-%m-%d %H:%M:%S.%f') AS station_snapshot_id
+  FROM versioned)
+"""
+
+UNRESOLVED_FACT_KEYS_SQL = SNAPSHOT_FACT_SQL + """
+SELECT station_snapshot_id, station_id, ingested_at,
+       CASE WHEN station_version_id IS NULL AND time_id IS NULL THEN 'both'
+            WHEN station_version_id IS NULL THEN 'version' ELSE 'time' END AS missing
+FROM fact WHERE station_version_id IS NULL OR time_id IS NULL"""
+
+SNAPSHOT_FACT_SQL = SNAPSHOT_FACT_SQL + " SELECT * FROM fact"
+
+OVERLAPPING_VERSIONS_SQL = f"""WITH {_HISTORY_CTE}
+SELECT a.station_id, a.valid_from AS first_from, b.valid_from AS second_from
+FROM dimension a JOIN dimension b ON a.station_id = b.station_id AND a.version_id <> b.version_id
+ AND (a.valid_from < b.valid_from OR (a.valid_from = b.valid_from AND a.version_id < b.version_id))
+ AND (b.valid_to IS NULL OR a.valid_from < b.valid_to) AND (a.valid_to IS NULL OR b.valid_from < a.valid_to)"""
+
+
 def _dimension(t: Tables) -> DataFrame:
     return marts.station_dimension(marts.station_history(t.lists()))
 
@@ -71,6 +154,24 @@ def scd2_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     return table.read()
 
 
+DETECT_STATION_CHANGES_SQL = """
+WITH latest AS (SELECT max(captured_at) AS t FROM station_lists),
+""" + _HISTORY_CTE.replace("FROM station_lists)", "FROM station_lists WHERE captured_at < (SELECT t FROM latest))") + """,
+incoming AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY station_id
+      ORDER BY station_code NULLS FIRST, name NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST,
+               capacity NULLS FIRST, rental_methods NULLS FIRST) AS rn
+    FROM station_lists WHERE captured_at = (SELECT t FROM latest)) WHERE rn = 1)
+SELECT i.station_id,
+       CASE WHEN h.station_id IS NULL THEN 'new'
+            WHEN i.name IS NOT DISTINCT FROM h.name AND i.capacity IS NOT DISTINCT FROM h.capacity THEN 'unchanged'
+            ELSE 'changed' END AS change
+FROM incoming i LEFT JOIN (SELECT * FROM history WHERE valid_to IS NULL) h ON i.station_id = h.station_id
+"""
+
+
 def station_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Per station, the captures at which any listed attribute changed, naming them."""
     lists = Tables(spark, root).lists()
