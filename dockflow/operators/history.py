@@ -168,35 +168,40 @@ def backdate_first_version(
 
 
 def overlapping_versions(history: DataFrame, key: str) -> DataFrame:
-    """Pairs of versions of one key whose ``[valid_from, valid_to)`` intervals overlap.
-
-    Versions are sorted per key; in a valid history each version closes no later than the
-    next one opens, so any overlap shows up between a version and one of the versions that
-    open before the running maximum of earlier closing times. The check compares each
-    version with the running maximum end of the versions before it and then expands only
-    the flagged keys, so a correct history costs one window pass."""
-    w = Window.partitionBy(key).orderBy(VALID_FROM, VALID_TO)
-    end = F.coalesce(F.col(VALID_TO), F.lit("9999-12-31 23:59:59").cast("timestamp"))
-    prior_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = (
-        history.withColumn("_prior_end", prior_end)
-        .where(F.col("_prior_end") > F.col(VALID_FROM))
-        .select(key)
-        .distinct()
+    """Pairs of versions of one key whose ``[valid_from, valid_to)`` intervals overlap,
+    each reported once as ``(key, first_from, second_from)`` with ``first_from`` not after
+    ``second_from``.
+
+    Output-sensitive, with no join of all versions against all others: versions are
+    ranked per key by start; for each version, the versions starting before it ends are a
+    contiguous run of later ranks, whose length comes from one window over starts and
+    ends together. Only those ranks are generated and joined back by (key, rank), so a
+    correct history costs two window passes and emits nothing."""
+    far = F.lit("9999-12-31 23:59:59").cast("timestamp")
+    ranked = history.select(
+        key,
+        F.col(VALID_FROM).alias("_from"),
+        F.coalesce(F.col(VALID_TO), far).alias("_end"),
+        F.row_number().over(Window.partitionBy(key).orderBy(VALID_FROM, VERSION_ID)).alias("_rank"),
     )
-    cand = history.join(flagged, key, "left_semi").withColumn("_end", end)
-    a = cand.select(key, F.col(VALID_FROM).alias("first_from"), F.col("_end").alias("_a_end"),
-                    F.col(VERSION_ID).alias("_a_id"))
-    b = cand.select(key, F.col(VALID_FROM).alias("second_from"), F.col("_end").alias("_b_end"),
-                    F.col(VERSION_ID).alias("_b_id"))
-    pairs = a.join(b, key).where(
-        (F.col("_a_id") != F.col("_b_id"))
-        & ((F.col("first_from") < F.col("second_from"))
-           | ((F.col("first_from") == F.col("second_from")) & (F.col("_a_id") < F.col("_b_id"))))
-        & (F.col("first_from") < F.col("_b_end"))
-        & (F.col("second_from") < F.col("_a_end"))
+    # Events: a start counts 1; an end event looks up how many starts lie before it.
+    starts = ranked.select(key, F.col("_from").alias("_at"), F.lit(0).alias("_kind"),
+                           F.lit(None).cast("int").alias("_rank"))
+    ends = ranked.select(key, F.col("_end").alias("_at"), F.lit(-1).alias("_kind"), "_rank")
+    timeline = Window.partitionBy(key).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = starts.unionByName(ends).withColumn(
+        "_starts_before", F.sum(F.when(F.col("_kind") == 0, 1).otherwise(0)).over(timeline)
     )
-    return pairs.select(key, "first_from", "second_from")
+    reach = counted.where(F.col("_kind") == -1).select(key, "_rank", F.col("_starts_before").alias("_last"))
+    spans = ranked.join(reach, [key, "_rank"]).where(F.col("_last") > F.col("_rank"))
+    partners = spans.select(
+        key, F.col("_from").alias("first_from"), F.col("_rank").alias("_a"),
+        F.explode(F.sequence(F.col("_rank") + 1, F.col("_last"))).alias("_rank"),
+    )
+    seconds = ranked.where(F.col("_from") < F.col("_end")).select(
+        key, "_rank", F.col("_from").alias("second_from")
+    )
+    return partners.join(seconds, [key, "_rank"]).select(key, "first_from", "second_from")
 
 
 def change_log(obs: DataFrame, key: str, ts: str, compared: Sequence[str], tracked: Sequence[str]) -> DataFrame:

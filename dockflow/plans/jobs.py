@@ -12,7 +12,6 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from dockflow.operators.quality import (
     WARN,
     Check,
     keys_with_many_rows,
-    not_null,
+    null_counts,
     out_of_bounds,
     quality_report,
     relationships,
@@ -33,7 +32,8 @@ from dockflow.operators.quality import (
 from dockflow.plans import marts
 from dockflow.session import ensure_utc
 from dockflow.sources import payloads as p
-from dockflow.sources.store import VersionedTable, append, path_exists, replace, write_by_day
+from dockflow.functions.time import utc_day
+from dockflow.sources.store import DAY, VersionedTable, append, path_exists, replace, write_by_day
 from dockflow.tables import LIST_COLUMNS, STATUS_COLUMNS, WEATHER_COLUMNS
 
 RAW_TABLES = ("station_status", "station_lists", "station_information", "weather")
@@ -83,56 +83,93 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.root}/history/station_history")
 
     def seed_raw(self, source_root: str) -> None:
-        """Copy raw tables from a folder of ``<name>.parquet`` files (initial load)."""
+        """Copy raw tables from a folder of ``<name>.parquet`` files (initial load); the
+        appended histories are partitioned by UTC day of capture."""
         if self.raw_source:
             raise ValueError("a warehouse reading a source folder cannot be seeded")
         for name in RAW_TABLES:
             if not self.has_raw(name):
-                replace(self.spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet"), self.raw_path(name))
+                rows = self.spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet")
+                if name in DAY_PARTITIONED:
+                    rows.withColumn(DAY, utc_day("ingested_at")).write.partitionBy(DAY).parquet(self.raw_path(name))
+                else:
+                    replace(rows, self.raw_path(name))
 
 
-# ---------------------------------------------------------------------------- ingestion
+# Raw histories stored by UTC day of capture, so day reads and retention prune folders.
+DAY_PARTITIONED = ("station_status", "weather")
+LOAD_LOG = "load_log"
 
 
-@dataclass
-class IngestResult:
-    rows: int
-    quarantined: int
+# ---------------------------------------------------------------------------- ingestion
 
 
-def _later_than_loaded(rows: DataFrame, wh: Warehouse, table: str, ts: str, loaded_ts: str) -> DataFrame:
-    """Keep rows captured after the latest capture already in ``table`` (if any)."""
+def loaded_through(wh: Warehouse, table: str, ts: str):
+    """Latest capture time already loaded into ``table``: read from the small load log
+    kept by the ingestion jobs, or - for a table loaded by other means - from the table
+    itself once."""
+    if path_exists(wh.spark, wh.ops_path(LOAD_LOG)):
+        logged = (
+            wh.spark.read.parquet(wh.ops_path(LOAD_LOG))
+            .where(F.col("table") == table)
+            .agg(F.max("captured_through").alias("m"))
+            .first()["m"]
+        )
+        if logged is not None:
+            return logged
     if not wh.has_raw(table):
-        return rows
-    latest = wh.raw(table).agg(F.max(loaded_ts).alias("m")).first()["m"]
-    return rows if latest is None else rows.where(F.col(ts) > F.lit(latest))
+        return None
+    return wh.raw(table).agg(F.max(ts).alias("m")).first()["m"]
+
+
+def _stage(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    """Write a batch once to a staging folder so it is appended, counted and returned
+    without parsing the documents again."""
+    staged = f"{wh.root}/staging/{name}/{uuid.uuid4().hex}"
+    replace(rows, staged)
+    return wh.spark.read.parquet(staged)
+
+
+def _append_raw(wh: Warehouse, batch: DataFrame, table: str, ts: str) -> None:
+    """Append a staged batch to a raw history and record it in the load log."""
+    if table in DAY_PARTITIONED:
+        append(batch.withColumn(DAY, utc_day(ts)), wh.raw_path(table), [DAY])
+    else:
+        append(batch, wh.raw_path(table))
+    through = batch.agg(F.max(ts).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    if through["m"] is not None:
+        entry = wh.spark.createDataFrame(
+            [(table, through["m"], through["n"])], "table string, captured_through timestamp, rows bigint"
+        ).withColumn("loaded_at", F.current_timestamp())
+        append(entry, wh.ops_path(LOAD_LOG))
 
 
 def ingest_station_feeds(wh: Warehouse, payloads: DataFrame, only_new: bool = False) -> DataFrame:
     """Station ingestion: resolve feed URLs, quarantine unloadable documents, append the
     parsed status rows to the status history and replace the current station list with
-    the latest information document. Returns the appended rows' load summary inputs."""
+    the latest information document. With ``only_new``, documents captured no later than
+    what is loaded count as loaded. Returns the appended status rows."""
     append(p.resolve_feeds(payloads).withColumn("resolved_at", F.current_timestamp()), wh.ops_path("feed_urls"))
-    bad = p.quarantine(payloads.where(F.col("feed").isin("station_status", "station_information", "discovery")))
-    append(bad, wh.ops_path("quarantine"))
+    append(p.quarantine(payloads), wh.ops_path("quarantine"))
 
-    load_id = f"{time.time():.6f}"
     status = p.parse_station_status(payloads)
     if only_new:
-        status = _later_than_loaded(status, wh, "station_status", "ingested_at", "ingested_at")
-    status = status.withColumn("load_id", F.lit(load_id))
-    append(status.select(*STATUS_COLUMNS), wh.raw_path("station_status"))
+        latest = loaded_through(wh, "station_status", "ingested_at")
+        status = status if latest is None else status.where(F.col("ingested_at") > F.lit(latest))
+    batch = _stage(wh, status.withColumn("load_id", F.lit(f"{time.time():.6f}")).select(*STATUS_COLUMNS),
+                   "station_status")
+    _append_raw(wh, batch, "station_status", "ingested_at")
 
     info = p.parse_station_information(payloads)
     if only_new:
-        info = _later_than_loaded(info, wh, "station_lists", "captured_at", "captured_at")
-    latest = info.agg(F.max("captured_at").alias("m")).first()["m"]
-    if latest is not None:
-        newest = info.where(F.col("captured_at") == F.lit(latest))
-        append(newest.select(*LIST_COLUMNS), wh.raw_path("station_lists"))
-        current = wh.raw("station_lists").where(F.col("captured_at") == F.lit(latest))
+        listed = loaded_through(wh, "station_lists", "captured_at")
+        info = info if listed is None else info.where(F.col("captured_at") > F.lit(listed))
+    newest = info.agg(F.max("captured_at").alias("m")).first()["m"]
+    if newest is not None:
+        current = _stage(wh, info.where(F.col("captured_at") == F.lit(newest)).select(*LIST_COLUMNS), "station_lists")
+        _append_raw(wh, current, "station_lists", "captured_at")
         replace(current.drop("captured_at"), wh.raw_path("station_information"))
-    return wh.raw("station_status").where(F.col("load_id") == F.lit(load_id)).drop("load_id")
+    return batch.drop("load_id")
 
 
 def ingest_weather_feed(wh: Warehouse, payloads: DataFrame, only_new: bool = False) -> DataFrame:
@@ -142,17 +179,11 @@ def ingest_weather_feed(wh: Warehouse, payloads: DataFrame, only_new: bool = Fal
     append(report.where(F.col("status").isin("malformed", "missing_array")), wh.ops_path("weather_rejected"))
     rows = p.parse_weather(payloads)
     if only_new:
-        rows = _later_than_loaded(rows, wh, "weather", "ingested_at", "ingested_at")
-    # The batch is staged first so the appended rows can be returned exactly.
-    staged = f"{wh.root}/staging/weather/{uuid.uuid4().hex}"
-    replace(rows.select(*WEATHER_COLUMNS), staged)
-    append(wh.spark.read.parquet(staged), wh.raw_path("weather"))
-    return wh.spark.read.parquet(staged)
-
-
-def weather_summary(weather: DataFrame) -> DataFrame:
-    return weather.agg(F.count(F.lit(1)).alias("rows"), F.min("time").alias("first_hour"),
-                       F.max("time").alias("last_hour"))
+        latest = loaded_through(wh, "weather", "ingested_at")
+        rows = rows if latest is None else rows.where(F.col("ingested_at") > F.lit(latest))
+    batch = _stage(wh, rows.select(*WEATHER_COLUMNS), "weather")
+    _append_raw(wh, batch, "weather", "ingested_at")
+    return batch
 
 
 # ----------------------------------------------------------------------------- snapshot
@@ -216,8 +247,13 @@ def build_warehouse_models(wh: Warehouse, status: DataFrame, history: DataFrame,
 # -------------------------------------------------------------------------------- tests
 
 
-def quality_checks(wh: Warehouse) -> list[Check]:
-    """The eighteen data tests over the published models and raw station list."""
+def quality_checks(wh: Warehouse) -> tuple[list[Check], list[DataFrame]]:
+    """The eighteen data tests over the published models and the raw station tables.
+
+    Not-null checks of one table share one pass. The row keys of the fact and the
+    reading-with-weather mart are built from (station, capture time), one-to-one for a
+    non-NULL station, so their uniqueness is checked on those two columns - a narrower
+    shuffle than the key text. Returns (checks with violating rows, pre-counted rows)."""
     usage = wh.model("usage_with_weather")
     fact = wh.model("snapshot_fact")
     dim = wh.model("station_dimension")
@@ -232,32 +268,38 @@ def quality_checks(wh: Warehouse) -> list[Check]:
         out_of_bounds("num_bikes_available", 0, "capacity")
     )
     open_versions = keys_with_many_rows(h.current_versions(dim), "station_id", "open_versions")
-    return [
-        Check("usage_key_not_null", not_null(usage, "station_snapshot_id")),
-        Check("usage_key_unique", unique(usage, "station_snapshot_id")),
+
+    def key_repeats(df: DataFrame) -> DataFrame:
+        return keys_with_many_rows(df.where(F.col("station_id").isNotNull()), ["station_id", "ingested_at"])
+
+    checks = [
+        Check("usage_key_unique", key_repeats(usage)),
         Check("availability_station_known", relationships(avail, "station_id", stations, "station_id")),
-        Check("fact_key_not_null", not_null(fact, "station_snapshot_id")),
-        Check("fact_key_unique", unique(fact, "station_snapshot_id")),
-        Check("fact_version_not_null", not_null(fact, "station_version_id")),
+        Check("fact_key_unique", key_repeats(fact)),
         Check("fact_version_known", relationships(fact, "station_version_id", dim, "version_id")),
-        Check("fact_time_not_null", not_null(fact, "time_id")),
         Check("fact_time_known", relationships(fact, "time_id", cal, "datetime")),
-        Check("station_version_not_null", not_null(dim, "version_id")),
         Check("station_version_unique", unique(dim, "version_id")),
-        Check("station_id_not_null", not_null(dim, "station_id")),
-        Check("calendar_datetime_not_null", not_null(cal, "datetime")),
         Check("calendar_datetime_unique", unique(cal, "datetime")),
-        Check("run_not_null", not_null(runs, "ingested_at")),
         Check("run_unique", unique(runs, "ingested_at")),
         Check("bikes_within_capacity", over, WARN),
         Check("one_current_version", open_versions, ERROR),
     ]
+    counted = [
+        null_counts(usage, {"usage_key_not_null": "station_snapshot_id"}),
+        null_counts(fact, {"fact_key_not_null": "station_snapshot_id", "fact_version_not_null": "station_version_id",
+                           "fact_time_not_null": "time_id"}),
+        null_counts(dim, {"station_version_not_null": "version_id", "station_id_not_null": "station_id"}),
+        null_counts(cal, {"calendar_datetime_not_null": "datetime"}),
+        null_counts(runs, {"run_not_null": "ingested_at"}),
+    ]
+    return checks, counted
 
 
 def run_quality_tests(wh: Warehouse) -> DataFrame:
     """Evaluate the data tests, publish the report and the run status (``failed`` when an
     error-severity check fails). Returns the published report."""
-    report = quality_report(quality_checks(wh))
+    checks, counted = quality_checks(wh)
+    report = quality_report(checks, counted)
     replace(report, wh.ops_path("quality_report"))
     published = wh.spark.read.parquet(wh.ops_path("quality_report"))
     failed = published.where(F.col("status") == "fail").count() > 0

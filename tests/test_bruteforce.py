@@ -313,3 +313,28 @@ def test_volume_kpis(spark, data_dir):
 def test_spark_rows_helper_is_order_insensitive(spark):
     df = spark.createDataFrame([(2, "b"), (1, "a")], "x int, y string")
     assert spark_rows(df) == rows_of([(1, "a"), (2, "b")])
+
+
+def test_quality_report_counts_match_sql(spark, data_dir):
+    from dockflow.plans import history_queries as hq2
+    from tests.compare import duckdb_rows, raw_tables
+
+    root = f"{data_dir}/sf0.01"
+    report = {r["check"]: (r["severity"], r["failures"], r["status"]) for r in jq.run_quality_tests(spark, root).collect()}
+    assert len(report) == 18
+    tables = raw_tables(root)
+    repeated = sum(duckdb_rows(aq.REPEATED_SNAPSHOT_KEYS_SQL, tables, ["occurrences"]).values())
+    orphans = sum(k[0] * v for k, v in duckdb_rows(aq.ORPHAN_AVAILABILITY_STATIONS_SQL, tables, ["mart_rows"]).items())
+    over = sum(duckdb_rows(hq2.WITHIN_CAPACITY_SQL, tables, ["station_id"]).values())
+    missing = duckdb_rows(hq2.UNRESOLVED_FACT_KEYS_SQL, tables, ["missing"])
+    assert report["usage_key_unique"][1] == repeated
+    assert report["fact_key_unique"][1] == repeated
+    assert report["availability_station_known"][1] == orphans
+    assert report["bikes_within_capacity"] == ("warn", over, "warn" if over else "pass")
+    assert report["fact_version_not_null"][1] == missing[("version",)] + missing[("both",)]
+    assert report["fact_time_not_null"][1] == missing[("time",)] + missing[("both",)]
+    for check in ["usage_key_not_null", "fact_key_not_null", "fact_version_known", "fact_time_known",
+                  "station_version_not_null", "station_version_unique", "station_id_not_null",
+                  "calendar_datetime_not_null", "calendar_datetime_unique", "run_not_null", "run_unique",
+                  "one_current_version"]:
+        assert report[check] == ("error", 0, "pass"), check

@@ -131,3 +131,26 @@ def test_change_log_names_changed_columns(spark):
                        marts.TRACKED)
     got = sorted((r["captured_at"], list(r["changed"]), r["tracked"]) for r in log.collect())
     assert got == [(t2, ["lat"], False), (t3, ["name"], True)]
+
+
+def test_overlapping_versions_match_all_pairs_brute_force(spark):
+    rnd = random.Random(5)
+    rows = []
+    for station in range(1, 6):
+        for i in range(12):
+            start = T(2026, 1, 1) + dt.timedelta(hours=rnd.randint(0, 60))
+            end = None if rnd.random() < 0.15 else start + dt.timedelta(hours=rnd.randint(0, 10))
+            rows.append((station, start, end, f"v{station}-{i}"))
+    hist = spark.createDataFrame(rows, "station_id bigint, valid_from timestamp, valid_to timestamp, version_id string")
+    far = T(9999, 12, 31)
+    want = []
+    for a in rows:
+        for b in rows:
+            if a[0] != b[0] or a[3] == b[3]:
+                continue
+            if not (a[1] < b[1] or (a[1] == b[1] and a[3] < b[3])):
+                continue
+            if max(a[1], b[1]) < min(a[2] or far, b[2] or far):
+                want.append((a[0], a[1], b[1]))
+    got = [tuple(r) for r in h.overlapping_versions(hist, "station_id").collect()]
+    assert sorted(got) == sorted(want)
