@@ -31,6 +31,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _keep(df, keys, order, F.min_by)
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False) -> DataFrame:
+    """One row per key by ``order`` (ties broken by the other comparable columns), as a
+    ``row_number`` window: for keys that are nearly all unique, a map-side partial
+    aggregation would only sort rows without reducing them, so the rows are shuffled once
+    and sorted once."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    tiebreak = [c for c in df.columns if c not in keys and c not in order and orderable(types[c])]
+    cols = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in [*order, *tiebreak]]
+    ranked = df.withColumn("_pick", F.row_number().over(Window.partitionBy(*keys).orderBy(*cols)))
+    return ranked.where(F.col("_pick") == 1).drop("_pick")
+
+
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (ties broken by all columns)."""
     return _keep(df, keys, order, F.max_by)
@@ -87,9 +99,11 @@ def with_previous(
         .select(key, bucket, "_last")
         .withColumn("_prev_bucket_last", F.lag("_last").over(Window.partitionBy(key).orderBy(bucket)))
         .where(F.col("_prev_bucket_last").isNotNull())
-        .select(key, bucket, F.lit(1).alias("_rank"), "_prev_bucket_last")
+        .select(key, bucket, "_prev_bucket_last")
     )
-    joined = rows.join(tails, [key, bucket, "_rank"], "left")
+    # Joined on (key, bucket) only: the windowed rows are already hash-partitioned on
+    # exactly these columns, so only the small per-bucket table moves.
+    joined = rows.join(tails, [key, bucket], "left")
     return joined.withColumn(
         previous,
         F.when(F.col("_rank") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_inside")),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from dockflow.functions.time import hour_bucket, local_hour, snapshot_key, utc_day
 from dockflow.operators import stats
 from dockflow.operators.joins import has_match, sized_join
-from dockflow.operators.ordered import keep_first
+from dockflow.operators.ordered import first_per_key
+from dockflow.sources.store import load_order
 from dockflow.plans import marts
 from dockflow.plans.queries import run_summary
 from dockflow.tables import Tables
@@ -216,10 +217,14 @@ def bike_type_totals_per_run(spark: SparkSession, root: str) -> DataFrame:
             lambda acc, m: acc + F.coalesce(F.try_element_at(m, F.lit(key)), F.lit(0).cast("bigint")),
         )
 
-    return s.groupBy("ingested_at").agg(
-        F.coalesce(F.sum(total("mechanical")), F.lit(0)).cast("bigint").alias("mechanical"),
-        F.coalesce(F.sum(total("ebike")), F.lit(0)).cast("bigint").alias("ebike"),
-        F.count_distinct("station_id").alias("stations"),
+    # (run, station) first, so the distinct station count is a plain count.
+    per_station = s.groupBy("ingested_at", "station_id").agg(
+        F.sum(total("mechanical")).alias("_m"), F.sum(total("ebike")).alias("_e")
+    )
+    return per_station.groupBy("ingested_at").agg(
+        F.coalesce(F.sum("_m"), F.lit(0)).cast("bigint").alias("mechanical"),
+        F.coalesce(F.sum("_e"), F.lit(0)).cast("bigint").alias("ebike"),
+        F.count("station_id").alias("stations"),
     )
 
 
@@ -317,16 +322,13 @@ def drop_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
     """One reading per station and capture time, from the first load (smallest load id
     read as a decimal number)."""
     s = Tables(spark, root).status()
-    ranked = s.withColumn("_load", F.col("load_id").cast("decimal(38,9)"))
-    return keep_first(ranked, ["station_id", "ingested_at"], ["_load"]).drop("_load")
+    ranked = s.withColumn("_load", load_order("load_id"))
+    return first_per_key(ranked, ["station_id", "ingested_at"], ["_load"]).drop("_load")
 
 
 def weather_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Control report after weather ingestion: forecast rows and first and last hour."""
-    w = Tables(spark, root).weather()
-    return w.agg(
-        F.count(F.lit(1)).alias("rows"), F.min("time").alias("first_hour"), F.max("time").alias("last_hour")
-    )
+    return weather_summary(Tables(spark, root).weather())
 
 
 WEATHER_LOAD_SUMMARY_SQL = "SELECT count(*) AS rows, min(time) AS first_hour, max(time) AS last_hour FROM weather"
@@ -336,20 +338,37 @@ def status_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Control report after station ingestion: station count, latest run, bikes in that
     run and total history rows (one row)."""
     t = Tables(spark, root)
-    totals = t.status().agg(F.max("ingested_at").alias("last_run"), F.count(F.lit(1)).alias("history_rows")).first()
+    return load_summary(t.information(), t.status())
+
+
+def load_summary(information: DataFrame, status: DataFrame) -> DataFrame:
+    """One row: stations listed, latest run, bikes summed over that run, history rows.
+
+    Two small aggregates: the latest run and the row count first, then the bikes of that
+    run alone, a filter on the capture time that Parquet statistics (and, on a table
+    stored by day, the day folders) narrow down."""
+    totals = status.agg(F.max("ingested_at").alias("last_run"), F.count(F.lit(1)).alias("history_rows")).first()
     last_run = totals["last_run"]
     bikes = None
     if last_run is not None:
-        bikes = t.status().where(F.col("ingested_at") == F.lit(last_run)).agg(
-            F.sum("num_bikes_available").alias("b")
-        ).first()["b"]
-    stations = t.information().count()
-    return spark.createDataFrame(
+        latest = status.where(F.col("ingested_at") == F.lit(last_run))
+        if "day" in status.columns:
+            latest = latest.where(F.col("day") == F.lit(last_run.date()))
+        bikes = latest.agg(F.sum("num_bikes_available").alias("b")).first()["b"]
+    stations = information.count()
+    return status.sparkSession.createDataFrame(
         [(stations, last_run, bikes, totals["history_rows"])],
         "station_count bigint, last_run timestamp, bikes_last_run bigint, history_rows bigint",
     )
 
 
+def weather_summary(weather: DataFrame) -> DataFrame:
+    """One row: forecast rows held and the first and last forecast hour."""
+    return weather.agg(
+        F.count(F.lit(1)).alias("rows"), F.min("time").alias("first_hour"), F.max("time").alias("last_hour")
+    )
+
+
 STATUS_LOAD_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM station_information) AS station_count,
        (SELECT max(ingested_at) FROM station_status) AS last_run,

@@ -30,6 +30,7 @@ from dockflow.operators.quality import (
     unique,
 )
 from dockflow.plans import marts
+from dockflow.plans.analysis_queries import load_summary, weather_summary
 from dockflow.session import ensure_utc
 from dockflow.sources import payloads as p
 from dockflow.functions.time import utc_day
@@ -122,6 +123,15 @@ def loaded_through(wh: Warehouse, table: str, ts: str):
     return wh.raw(table).agg(F.max(ts).alias("m")).first()["m"]
 
 
+def _newer(wh: Warehouse, payloads: DataFrame, only_new: bool, table: str, ts: str) -> DataFrame:
+    """With ``only_new``, keep documents whose path stamp is later than what ``table``
+    holds. The filter reads the path only, so documents already loaded are never parsed."""
+    if not only_new:
+        return payloads
+    latest = loaded_through(wh, table, ts)
+    return payloads if latest is None else payloads.where(p.capture_time("path") > F.lit(latest))
+
+
 def _stage(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
     """Write a batch once to a staging folder so it is appended, counted and returned
     without parsing the documents again."""
@@ -152,23 +162,19 @@ def ingest_station_feeds(wh: Warehouse, payloads: DataFrame, only_new: bool = Fa
     append(p.resolve_feeds(payloads).withColumn("resolved_at", F.current_timestamp()), wh.ops_path("feed_urls"))
     append(p.quarantine(payloads), wh.ops_path("quarantine"))
 
-    status = p.parse_station_status(payloads)
-    if only_new:
-        latest = loaded_through(wh, "station_status", "ingested_at")
-        status = status if latest is None else status.where(F.col("ingested_at") > F.lit(latest))
+    status = p.parse_station_status(_newer(wh, payloads, only_new, "station_status", "ingested_at"))
     batch = _stage(wh, status.withColumn("load_id", F.lit(f"{time.time():.6f}")).select(*STATUS_COLUMNS),
                    "station_status")
     _append_raw(wh, batch, "station_status", "ingested_at")
 
-    info = p.parse_station_information(payloads)
-    if only_new:
-        listed = loaded_through(wh, "station_lists", "captured_at")
-        info = info if listed is None else info.where(F.col("captured_at") > F.lit(listed))
+    info = p.parse_station_information(_newer(wh, payloads, only_new, "station_lists", "captured_at"))
     newest = info.agg(F.max("captured_at").alias("m")).first()["m"]
     if newest is not None:
         current = _stage(wh, info.where(F.col("captured_at") == F.lit(newest)).select(*LIST_COLUMNS), "station_lists")
         _append_raw(wh, current, "station_lists", "captured_at")
         replace(current.drop("captured_at"), wh.raw_path("station_information"))
+    summary = load_summary(wh.raw("station_information"), wh.raw("station_status"))
+    append(summary.withColumn("reported_at", F.current_timestamp()), wh.ops_path("status_load_summary"))
     return batch.drop("load_id")
 
 
@@ -177,12 +183,11 @@ def ingest_weather_feed(wh: Warehouse, payloads: DataFrame, only_new: bool = Fal
     history and report rejected documents. Returns the appended rows."""
     report = p.validate_weather(payloads).withColumn("checked_at", F.current_timestamp())
     append(report.where(F.col("status").isin("malformed", "missing_array")), wh.ops_path("weather_rejected"))
-    rows = p.parse_weather(payloads)
-    if only_new:
-        latest = loaded_through(wh, "weather", "ingested_at")
-        rows = rows if latest is None else rows.where(F.col("ingested_at") > F.lit(latest))
+    rows = p.parse_weather(_newer(wh, payloads, only_new, "weather", "ingested_at"))
     batch = _stage(wh, rows.select(*WEATHER_COLUMNS), "weather")
     _append_raw(wh, batch, "weather", "ingested_at")
+    summary = weather_summary(wh.raw("weather"))
+    append(summary.withColumn("reported_at", F.current_timestamp()), wh.ops_path("weather_load_summary"))
     return batch
 
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.time import utc_day
-from dockflow.operators.ordered import orderable
+from dockflow.operators.ordered import first_per_key
 
 DAY = "day"
 
@@ -115,6 +115,13 @@ class VersionedTable:
         return self.read()
 
 
+def load_order(load_id) -> Column:
+    """A load id (epoch seconds with up to six decimals, as text) as a whole number of
+    microseconds: ordered like the decimal number, and a fixed-width sort key."""
+    c = F.col(load_id) if isinstance(load_id, str) else load_id
+    return (c.cast("decimal(20,6)") * F.lit(1_000_000)).cast("bigint")
+
+
 def merge_keyed(
     current: DataFrame | None,
     incoming: DataFrame,
@@ -122,11 +129,7 @@ def merge_keyed(
     winner: str,
 ) -> DataFrame:
     """Keyed merge: one row per key, the row with the greatest ``winner`` value among the
-    table and the incoming rows (ties broken by all columns, so merging the same rows
-    again changes nothing)."""
+    table and the incoming rows (ties broken by all comparable columns, so merging the
+    same rows again changes nothing)."""
     rows = incoming if current is None else current.unionByName(incoming)
-    rest = [c for c in rows.columns if c not in keys]
-    types = {f.name: f.dataType for f in rows.schema.fields}
-    rank = F.struct(F.col(winner), *[F.col(c) for c in rest if c != winner and orderable(types[c])])
-    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in rest]), rank).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*rows.columns)
+    return first_per_key(rows, keys, [winner], descending=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.quality import Check, QualityFailure, enforce, quality_report
 from dockflow.plans import jobs, marts
-from dockflow.sources.store import VersionedTable, merge_keyed, read_days
+from dockflow.sources.store import VersionedTable, load_order, merge_keyed, read_days
 from dockflow.tables import Tables
 from tests.compare import formatted_plan, spark_rows
 
@@ -35,7 +35,7 @@ def test_keyed_merge_is_idempotent_and_later_load_wins(spark):
     rows = [(1, dt.datetime(2026, 1, 1), "10.5", 3), (1, dt.datetime(2026, 1, 1), "9.5", 4),
             (2, dt.datetime(2026, 1, 1), "1.0", 5)]
     df = spark.createDataFrame(rows, "station_id bigint, ingested_at timestamp, load_id string, bikes int")
-    df = df.withColumn("_load", F.col("load_id").cast("decimal(38,9)"))
+    df = df.withColumn("_load", load_order("load_id"))
     once = merge_keyed(None, df, ["station_id", "ingested_at"], "_load")
     twice = merge_keyed(once, df, ["station_id", "ingested_at"], "_load")
     assert spark_rows(once) == spark_rows(twice)
