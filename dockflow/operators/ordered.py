@@ -108,3 +108,18 @@ def with_previous(
         previous,
         F.when(F.col("_rank") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_inside")),
     ).drop("_prev_inside", "_rank", "_last", "_prev_bucket_last")
+
+
+def with_delta(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    bucket: str,
+    previous: str = "previous",
+    delta: str = "delta",
+) -> DataFrame:
+    """Add ``previous`` (see :func:`with_previous`) and ``delta``: ``value`` minus
+    ``previous``, NULL when either is NULL."""
+    out = with_previous(df, key, order, value, bucket, previous)
+    return out.withColumn(delta, F.col(value) - F.col(previous))

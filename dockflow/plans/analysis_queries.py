@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.time import hour_bucket, local_hour, snapshot_key, utc_day
 from dockflow.operators import stats
+from dockflow.operators.children import child_table
 from dockflow.operators.joins import has_match, sized_join
 from dockflow.operators.ordered import first_per_key
 from dockflow.sources.store import load_order
@@ -189,10 +190,8 @@ def bike_type_children(spark: SparkSession, root: str) -> DataFrame:
     """Child table of the nested bike-type counts: one row per map entry with the parent
     reading's identity and the map's position in the list."""
     s = Tables(spark, root).status()
-    maps = s.select("station_id", "ingested_at", "load_id",
-                    F.posexplode("num_bikes_available_types").alias("position", "_m"))
-    return maps.select("station_id", "ingested_at", "load_id", F.col("position").cast("int"),
-                       F.explode("_m").alias("vehicle_type", "count"))
+    return child_table(s, ["station_id", "ingested_at", "load_id"], "num_bikes_available_types",
+                       names=("vehicle_type", "count"))
 
 
 BIKE_TYPE_CHILDREN_SQL = """
@@ -241,10 +240,7 @@ FROM station_status s GROUP BY s.ingested_at
 
 def rental_method_children(spark: SparkSession, root: str) -> DataFrame:
     """Child table of each current station's rental methods with their positions."""
-    info = Tables(spark, root).information()
-    return info.select("station_id", F.posexplode("rental_methods").alias("position", "method")).select(
-        "station_id", F.col("position").cast("int"), "method"
-    )
+    return child_table(Tables(spark, root).information(), ["station_id"], "rental_methods", value="method")
 
 
 RENTAL_METHOD_CHILDREN_SQL = """

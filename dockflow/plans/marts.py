@@ -4,6 +4,8 @@ and the station-by-run fact."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from dockflow.functions.time import (
 )
 from dockflow.operators.history import backdate_first_version, scd2_from_observations
 from dockflow.operators.joins import BROADCAST_MAX_ROWS, enrich_by_bucket, point_in_time_join
-from dockflow.operators.ordered import keep_first, keep_last, with_previous
+from dockflow.operators.ordered import keep_first, keep_last, with_delta
 from dockflow.plans.staging import stage_status
 
 # Hourly calendar bounds of the time dimension (UTC, both ends included).
@@ -95,7 +97,9 @@ def station_variation(status: DataFrame) -> DataFrame:
     hour (see :func:`dockflow.operators.ordered.with_previous`) so a station reporting
     every few seconds never lands in a single task."""
     rows = status.select(*READING_ORDER, "station_id", hour_bucket("ingested_at").alias("snapshot_hour"))
-    rows = with_previous(rows, "station_id", READING_ORDER, "num_bikes_available", "snapshot_hour", "previous_bikes")
+    rows = with_delta(
+        rows, "station_id", READING_ORDER, "num_bikes_available", "snapshot_hour", "previous_bikes", "variation"
+    )
     return rows.select(
         "station_id",
         "snapshot_hour",
@@ -103,7 +107,7 @@ def station_variation(status: DataFrame) -> DataFrame:
         "num_bikes_available",
         "num_docks_available",
         "previous_bikes",
-        (F.col("num_bikes_available") - F.col("previous_bikes")).alias("variation"),
+        "variation",
     )
 
 
@@ -164,17 +168,20 @@ def station_dimension(history: DataFrame) -> DataFrame:
     )
 
 
+def time_spine(spark: SparkSession, first: str, last: str, step_seconds: int = 3600, name: str = "ts") -> DataFrame:
+    """Timestamps from ``first`` to ``last`` (UTC literals, both included) every
+    ``step_seconds``. Generated with ``spark.range``, so a long spine is spread over
+    partitions instead of being built as one array."""
+    start = int(dt.datetime.fromisoformat(first).replace(tzinfo=dt.timezone.utc).timestamp())
+    end = int(dt.datetime.fromisoformat(last).replace(tzinfo=dt.timezone.utc).timestamp())
+    steps = (end - start) // step_seconds + 1
+    return spark.range(steps).select(F.timestamp_seconds(F.lit(start) + F.col("id") * step_seconds).alias(name))
+
+
 def calendar_dimension(spark: SparkSession, first: str = CALENDAR_FIRST, last: str = CALENDAR_LAST) -> DataFrame:
     """Hourly calendar from ``first`` to ``last`` inclusive (UTC, no zone conversion):
-    datetime, date, hour, day_of_week (1 Sunday to 7 Saturday), is_weekend, month.
-    Generated with ``spark.range`` so a long spine is spread over partitions."""
-    bounds = spark.range(1).select(
-        F.unix_seconds(F.to_timestamp(F.lit(first))).alias("a"),
-        F.unix_seconds(F.to_timestamp(F.lit(last))).alias("b"),
-    ).first()
-    hours = (bounds["b"] - bounds["a"]) // 3600 + 1
-    ts = F.timestamp_seconds(F.lit(bounds["a"]) + F.col("id") * 3600)
-    return spark.range(hours).select(ts.alias("datetime")).select(
+    datetime, date, hour, day_of_week (1 Sunday to 7 Saturday), is_weekend, month."""
+    return time_spine(spark, first, last, 3600, "datetime").select(
         "datetime",
         F.to_date("datetime").alias("date"),
         F.hour("datetime").alias("hour"),

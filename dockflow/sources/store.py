@@ -41,6 +41,20 @@ def replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Publish a model as a lazy view (``kind="view"``: re-planned on every use, so
+    filters reach the source scans) or as a table rebuilt whole at ``path``."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if not path:
+            raise ValueError("a table needs a path")
+        replace(df, path)
+        return df.sparkSession.read.parquet(path)
+    raise ValueError(f"unknown kind {kind!r}")
+
+
 def write_by_day(
     df: DataFrame,
     path: str,

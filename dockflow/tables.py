@@ -44,17 +44,19 @@ PAYLOAD_COLUMNS = ["path", "feed", "landed_at", "body"]
 
 
 class Tables:
-    """Reads the raw tables of one folder, each with its fixed column list."""
+    """Reads the raw tables of one folder (``<root>/<name>.<fmt>``, Parquet by default),
+    each with its fixed column list."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = ensure_utc(spark)
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root}/{name}.{self.fmt}"
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        df = self.spark.read.format(self.fmt).load(self.path(name))
         return df.select(*columns) if columns else df
 
     def status(self) -> DataFrame:

@@ -99,3 +99,23 @@ def test_calendar_dimension_bounds_and_weekdays(spark):
 def test_snapshot_key_format(spark):
     df = spark.createDataFrame([(12, T(2026, 1, 2, 3, 4, 5))], "id bigint, ts timestamp")
     assert df.select(snapshot_key("id", "ts")).first()[0] == "12_2026-01-02 03:04:05.000000"
+
+
+def test_child_tables_carry_parent_keys_and_positions(spark):
+    from dockflow.operators.children import split_child_tables
+
+    df = spark.createDataFrame(
+        [(1, ["KEY", None], [{"mechanical": 2}, {"ebike": 1}]), (2, [], None), (1, ["KEY", None], [])],
+        "station_id bigint, methods array<string>, types array<map<string,bigint>>",
+    )
+    tables = split_child_tables(df, ["station_id"])
+    methods = sorted((r[0], r[1], r[2]) for r in tables["methods"].collect())
+    assert methods == [(1, 0, "KEY"), (1, 0, "KEY"), (1, 1, None), (1, 1, None)]
+    types = sorted(tuple(r) for r in tables["types"].collect())
+    assert types == [(1, 0, "mechanical", 2), (1, 1, "ebike", 1)]
+    assert tables[""].columns == ["station_id"]
+
+
+def test_time_spine_is_inclusive(spark):
+    spine = marts.time_spine(spark, "2026-10-25 00:00:00", "2026-10-25 03:00:00", 3600)
+    assert [r[0] for r in spine.collect()] == [T(2026, 10, 25, h) for h in range(4)]
