@@ -129,7 +129,7 @@ def _newer(wh: Warehouse, payloads: DataFrame, only_new: bool, table: str, ts: s
     if not only_new:
         return payloads
     latest = loaded_through(wh, table, ts)
-    return payloads if latest is None else payloads.where(p.capture_time("path") > F.lit(latest))
+    return payloads if latest is None else payloads.where(p.document_time() > F.lit(latest))
 
 
 def _stage(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
