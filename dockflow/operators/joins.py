@@ -39,16 +39,19 @@ def sized_join(
     ``condition`` refers to columns of the two sides by their (distinct) names. ``small``
     is broadcast when it passes :func:`fits_broadcast`; otherwise each large row gets a
     salt from a hash of ``salt_from`` and the small side is copied once per salt, so no
-    single key lands in one task. Only ``inner`` and ``left`` joins are supported.
+    single key lands in one task. Supports ``inner``, ``left``, ``left_semi`` and
+    ``left_anti`` joins (every large row meets all small rows of its key in one salt).
     """
-    if how not in ("inner", "left"):
-        raise ValueError("sized_join supports inner and left joins")
-    on = [large[k] == small[k] for k in keys]
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("sized_join supports inner, left, left_semi and left_anti joins")
+    keep_small = how in ("inner", "left")
     if fits_broadcast(small, max_rows):
         small_b = F.broadcast(small)
         on = [large[k] == small_b[k] for k in keys]
         cond = _and(on + ([condition] if condition is not None else []))
         out = large.join(small_b, cond, how)
+        if not keep_small:
+            return out
         return out.select(large["*"], *[small_b[c] for c in small.columns if c not in keys])
     salt_cols = list(salt_from or large.columns)
     big = large.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
@@ -56,6 +59,8 @@ def sized_join(
     on = [big[k] == copies[k] for k in keys] + [big["_salt"] == copies["_salt"]]
     cond = _and(on + ([condition] if condition is not None else []))
     out = big.join(copies, cond, how)
+    if not keep_small:
+        return out.select(*[big[c] for c in large.columns])
     return out.select(
         *[big[c] for c in large.columns], *[copies[c] for c in small.columns if c not in keys]
     )
@@ -115,7 +120,8 @@ def has_match(
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def orphans(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL ``col`` has no ``field`` in the parent (anti join)."""
-    keys = parent.select(F.col(field).alias(col)).distinct()
-    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+def orphans(child: DataFrame, col: str, parent: DataFrame, field: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Child rows whose non-NULL ``col`` has no ``field`` in the parent (anti join on the
+    parent's distinct keys, broadcast after a size check, salted beyond it)."""
+    keys = parent.select(F.col(field).alias(col)).where(F.col(col).isNotNull()).distinct()
+    return sized_join(child.where(F.col(col).isNotNull()), keys, [col], "left_anti", max_rows=max_rows)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.time import hour_bucket, local_hour, snapshot_key, utc_day
 from dockflow.operators import stats
 from dockflow.operators.children import child_table
-from dockflow.operators.joins import has_match, sized_join
+from dockflow.operators.joins import has_match, orphans, sized_join
 from dockflow.operators.ordered import first_per_key
 from dockflow.sources.store import load_order
 from dockflow.plans import marts
@@ -279,7 +279,7 @@ def repeated_run_loads(spark: SparkSession, root: str) -> DataFrame:
         F.count_if((F.col("_c") > 1) & F.col("station_id").isNotNull()).alias("repeated_stations"),
     ).where(F.col("repeated_stations") > 0)
     loads = (
-        s.join(runs.select("ingested_at"), "ingested_at", "left_semi")
+        sized_join(s, runs.select("ingested_at"), ["ingested_at"], "left_semi")
         .groupBy("ingested_at")
         .agg(F.count_distinct("load_id").alias("loads"))
     )
@@ -299,8 +299,7 @@ def orphan_availability_stations(spark: SparkSession, root: str) -> DataFrame:
     """Stations in the hourly availability mart missing from the current list, with the
     number of mart rows of each."""
     t = Tables(spark, root)
-    known = t.information().select("station_id")
-    readings = t.status().where(F.col("station_id").isNotNull()).join(known, "station_id", "left_anti")
+    readings = orphans(t.status(), "station_id", t.information(), "station_id")
     mart = marts.hourly_availability(readings)
     return mart.groupBy("station_id").agg(F.count(F.lit(1)).alias("mart_rows"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import history as h
-from dockflow.operators.joins import sized_join
+from dockflow.operators.joins import orphans, sized_join
 from dockflow.operators.quality import keys_with_many_rows, out_of_bounds
 from dockflow.plans import marts
 from dockflow.session import new_run_dir
@@ -254,8 +254,7 @@ def stations_missing_from_current_list(spark: SparkSession, root: str) -> DataFr
         F.count(F.lit(1)).alias("readings"), F.max("ingested_at").alias("last_reading")
     )
     listed = t.lists().groupBy("station_id").agg(F.max("captured_at").alias("last_listed"))
-    known = t.information().select("station_id")
-    both = readings.join(listed, "station_id", "full").join(known, "station_id", "left_anti")
+    both = orphans(readings.join(listed, "station_id", "full"), "station_id", t.information(), "station_id")
     return both.select(
         "station_id",
         F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"),

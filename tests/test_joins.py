@@ -44,3 +44,13 @@ def test_has_match_counts_each_left_row_once(spark):
     right = spark.createDataFrame([(1,), (1,), (3,)], "t int")
     got = sorted((r["h"] is None, r["matched"]) for r in has_match(left, right, "h", "t").collect())
     assert got == [(False, False), (False, True), (True, False)]
+
+
+def test_semi_and_anti_joins_agree_across_paths(spark):
+    large = spark.range(500).select((F.col("id") % 20).alias("k"), F.col("id").alias("v"))
+    small = spark.range(0, 20, 3).select(F.col("id").alias("k"))
+    for how in ("left_semi", "left_anti"):
+        fast = sized_join(large, small, ["k"], how)
+        salted = sized_join(large, small, ["k"], how, max_rows=0, salts=5)
+        assert fast.columns == salted.columns == ["k", "v"]
+        assert spark_rows(fast) == spark_rows(salted)
