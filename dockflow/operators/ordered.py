@@ -2,8 +2,8 @@
 
 ``keep_first`` / ``keep_last`` pick one whole row per key by an ordering, written as an
 aggregate (``min_by`` / ``max_by`` over a struct) rather than ``row_number``: the
-aggregate combines map-side, so a key fetched thousands of times never ships all its
-rows to one task.
+aggregate combines map-side, so a key fetched thousands of times - or a run loaded many
+times over - never ships all its rows to one task.
 
 ``with_previous`` gives each row the value of the preceding row of its key. A plain
 ``lag`` over ``partitionBy(key)`` sends every row of a key to one task, and a single hub
@@ -31,18 +31,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _keep(df, keys, order, F.min_by)
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False) -> DataFrame:
-    """One row per key by ``order`` (ties broken by the other comparable columns), as a
-    ``row_number`` window: for keys that are nearly all unique, a map-side partial
-    aggregation would only sort rows without reducing them, so the rows are shuffled once
-    and sorted once."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    tiebreak = [c for c in df.columns if c not in keys and c not in order and orderable(types[c])]
-    cols = [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_first() for c in [*order, *tiebreak]]
-    ranked = df.withColumn("_pick", F.row_number().over(Window.partitionBy(*keys).orderBy(*cols)))
-    return ranked.where(F.col("_pick") == 1).drop("_pick")
-
-
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (ties broken by all columns)."""
     return _keep(df, keys, order, F.max_by)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.time import utc_day
-from dockflow.operators.ordered import first_per_key
+from dockflow.operators.ordered import keep_last
 
 DAY = "day"
 
@@ -144,6 +144,7 @@ def merge_keyed(
 ) -> DataFrame:
     """Keyed merge: one row per key, the row with the greatest ``winner`` value among the
     table and the incoming rows (ties broken by all comparable columns, so merging the
-    same rows again changes nothing)."""
+    same rows again changes nothing). An aggregate that combines map-side, so a run
+    loaded many times over collapses before the shuffle."""
     rows = incoming if current is None else current.unionByName(incoming)
-    return first_per_key(rows, keys, [winner], descending=True)
+    return keep_last(rows, keys, [winner])
