@@ -18,7 +18,7 @@ from dockflow.functions.time import hour_bucket, local_hour, snapshot_key, utc_d
 from dockflow.operators import stats
 from dockflow.operators.children import child_table
 from dockflow.operators.joins import has_match, orphans, sized_join
-from dockflow.operators.ordered import keep_first
+from dockflow.operators.ordered import keep_first_of_repeats
 from dockflow.sources.store import load_order
 from dockflow.plans import marts
 from dockflow.plans.queries import run_summary
@@ -318,7 +318,7 @@ def drop_repeated_loads(spark: SparkSession, root: str) -> DataFrame:
     read as a decimal number)."""
     s = Tables(spark, root).status()
     ranked = s.withColumn("_load", load_order("load_id"))
-    return keep_first(ranked, ["station_id", "ingested_at"], ["_load"]).drop("_load")
+    return keep_first_of_repeats(ranked, ["station_id", "ingested_at"], ["_load"]).drop("_load")
 
 
 def weather_load_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -40,3 +40,13 @@ def test_keep_first_and_last_return_whole_rows(spark):
     )
     assert sorted(tuple(r) for r in keep_first(df, ["k"], ["o"]).collect()) == [(1, 1, "a"), (2, 5, None)]
     assert sorted(tuple(r) for r in keep_last(df, ["k"], ["o"]).collect()) == [(1, 3, "c"), (2, 5, None)]
+
+
+def test_keep_first_of_repeats_equals_keep_first(spark):
+    from dockflow.operators.ordered import keep_first_of_repeats
+
+    rows = [(k % 7 if k % 11 else None, k % 3, k, f"v{k}") for k in range(60)] + [(1, 1, -5, "copy")] * 4
+    df = spark.createDataFrame(rows, "a int, b int, o int, v string")
+    want = sorted(map(repr, keep_first(df, ["a", "b"], ["o"]).collect()))
+    got = sorted(map(repr, keep_first_of_repeats(df, ["a", "b"], ["o"]).collect()))
+    assert got == want
