@@ -167,6 +167,26 @@ def volume_kpis(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def station_uptime(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and UTC day: readings, readings while installed and renting, and their
+    share - how often a station could actually serve riders. Repeated rows count each
+    time, like the availability mart."""
+    s = Tables(spark, root).status()
+    operating = (F.col("is_installed") == 1) & (F.col("is_renting") == 1)
+    return s.groupBy("station_id", utc_day("ingested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.coalesce(operating, F.lit(False))).alias("operating_readings"),
+    ).withColumn("uptime", F.col("operating_readings") / F.col("readings"))
+
+
+STATION_UPTIME_SQL = """
+SELECT station_id, CAST(date_trunc('day', ingested_at) AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE is_installed = 1 AND is_renting = 1) AS operating_readings,
+       operating_readings / readings AS uptime
+FROM station_status GROUP BY ALL
+"""
+
+
 def approx_stations_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct stations reporting per UTC day (HyperLogLog++), with exact
     reading counts."""

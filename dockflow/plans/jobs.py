@@ -356,16 +356,22 @@ def with_retries(step: Callable[[], object], attempts: int = 3, wait_seconds: fl
             time.sleep(wait_seconds)
 
 
-def hourly_refresh(wh: Warehouse, payloads: DataFrame) -> DataFrame:
+def hourly_refresh(wh: Warehouse, payloads: DataFrame, retry_wait_seconds: float = 0.0) -> DataFrame:
     """One hourly run: ingest new station and weather documents (only those captured after
     what is loaded), update the station history, rebuild the models and run the data
-    tests. Each step is retried twice; a rerun loads and applies nothing twice."""
+    tests, in that order. Each step is retried twice, ``retry_wait_seconds`` apart; a
+    rerun loads and applies nothing twice. A lock file keeps runs from overlapping; a run
+    that dies leaves it behind for an operator to clear."""
+
+    def step(fn):
+        return with_retries(fn, wait_seconds=retry_wait_seconds)
+
     with RunLock(wh):
-        with_retries(lambda: ingest_station_feeds(wh, payloads, only_new=True).count())
-        with_retries(lambda: ingest_weather_feed(wh, payloads, only_new=True).count())
+        step(lambda: ingest_station_feeds(wh, payloads, only_new=True).count())
+        step(lambda: ingest_weather_feed(wh, payloads, only_new=True).count())
         lists = wh.raw("station_lists").select(*LIST_COLUMNS)
-        history = with_retries(lambda: snapshot_station_dimension(wh, lists))
+        history = step(lambda: snapshot_station_dimension(wh, lists))
         status = wh.raw("station_status").select(*STATUS_COLUMNS)
         weather = wh.raw("weather").select(*WEATHER_COLUMNS)
-        with_retries(lambda: build_warehouse_models(wh, status, history, weather))
-        return with_retries(lambda: run_quality_tests(wh))
+        step(lambda: build_warehouse_models(wh, status, history, weather))
+        return step(lambda: run_quality_tests(wh))
