@@ -29,15 +29,16 @@ from dockflow.operators.quality import (
     relationships,
     unique,
 )
+from dockflow.functions.time import utc_day
 from dockflow.plans import marts
 from dockflow.plans.analysis_queries import load_summary, weather_summary
 from dockflow.session import ensure_utc
 from dockflow.sources import payloads as p
-from dockflow.functions.time import utc_day
 from dockflow.sources.store import DAY, VersionedTable, append, path_exists, replace, write_by_day
 from dockflow.tables import LIST_COLUMNS, STATUS_COLUMNS, WEATHER_COLUMNS
 
 RAW_TABLES = ("station_status", "station_lists", "station_information", "weather")
+# Models published by the build, each replaced whole.
 MODEL_TABLES = (
     "station_dimension",
     "calendar_dimension",

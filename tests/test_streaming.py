@@ -1,6 +1,5 @@
 """Streaming jobs end with the batch results, across stops, restarts and late input."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
