@@ -99,7 +99,10 @@ def with_previous(
     per key and joined back to the first row of each bucket."""
     inside = Window.partitionBy(key, bucket).orderBy(*_cols(order))
     whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = df.select(
+    # Rows with a key take the stitched path; the filter is the one the join would infer,
+    # stated on both branches so they share one shuffle and sort.
+    keyed = df.where(F.col(key).isNotNull())
+    rows = keyed.select(
         "*",
         F.lag(value).over(inside).alias("_prev_inside"),
         F.row_number().over(inside).alias("_rank"),
@@ -115,10 +118,15 @@ def with_previous(
     # Joined on (key, bucket) only: the windowed rows are already hash-partitioned on
     # exactly these columns, so only the small per-bucket table moves.
     joined = rows.join(tails, [key, bucket], "left")
-    return joined.withColumn(
+    stitched = joined.withColumn(
         previous,
         F.when(F.col("_rank") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_inside")),
     ).drop("_prev_inside", "_rank", "_last", "_prev_bucket_last")
+    # Rows without a key form one sequence of their own.
+    unkeyed = df.where(F.col(key).isNull()).withColumn(
+        previous, F.lag(value).over(Window.partitionBy(key).orderBy(*_cols(order)))
+    )
+    return stitched.unionByName(unkeyed)
 
 
 def with_delta(
