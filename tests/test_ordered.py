@@ -50,3 +50,14 @@ def test_keep_first_of_repeats_equals_keep_first(spark):
     want = sorted(map(repr, keep_first(df, ["a", "b"], ["o"]).collect()))
     got = sorted(map(repr, keep_first_of_repeats(df, ["a", "b"], ["o"]).collect()))
     assert got == want
+
+
+def test_previous_value_with_null_keys(spark):
+    rows = [(None, dt.datetime(2026, 1, 1, h), h, h * 10) for h in range(3)] + [
+        (5, dt.datetime(2026, 1, 1, h), 10 + h, h) for h in range(3)
+    ]
+    df = spark.createDataFrame(rows, "k bigint, ts timestamp, seq int, v bigint").withColumn(
+        "bucket", F.date_trunc("hour", "ts")
+    )
+    got = {r["seq"]: r["prev"] for r in with_previous(df, "k", ["ts", "seq"], "v", "bucket", "prev").collect()}
+    assert got == {0: None, 1: 0, 2: 10, 10: None, 11: 0, 12: 1}
