@@ -5,9 +5,8 @@
   new totals of the groups it touched and rewrites only the day partitions they fall in.
 * Readings with weather: each batch of readings is enriched with the current first
   forecast of its hour and written to its own ``(day, load)`` partitions (``load`` names
-  the stream and batch); a batch of
-  forecasts updates the first-forecast table and rewrites the mart days whose hours got
-  an earlier-captured (or a first) forecast.
+  the stream and batch); a batch of forecasts updates the first-forecast table and
+  rewrites the mart days whose hours got an earlier-captured (or a first) forecast.
 * The per-run rollup is recomputed for the days a batch touched, from the mart.
 
 Rewrites read the current partitions, cut the lineage with ``checkpoint()`` into the
@@ -32,7 +31,6 @@ from dockflow.functions.time import (
 from dockflow.operators.joins import enrich_by_bucket
 from dockflow.operators.ordered import keep_first
 from dockflow.sources.store import VersionedTable, path_exists
-
 from dockflow.streaming.ingest import stream_tag
 
 DAY = "day"
@@ -76,7 +74,13 @@ class HourlyAvailabilityStream:
         merged = updates
         if path_exists(self.spark, self.path):
             current = self.spark.read.parquet(self.path).where(F.col(DAY).isin(days))
-            keep = current.join(updates.select(*MART_KEYS), MART_KEYS, "left_anti")
+            touched = updates.select(*[F.col(k).alias(f"_u_{k}") for k in MART_KEYS])
+            # NULL flags form their own group, so the keys are matched NULL-safely.
+            same = None
+            for k in MART_KEYS:
+                c = current[k].eqNullSafe(touched[f"_u_{k}"])
+                same = c if same is None else same & c
+            keep = current.join(touched, same, "left_anti")
             merged = keep.unionByName(updates)
         merged = merged.checkpoint()
         _overwrite_days(merged, self.path, [DAY])

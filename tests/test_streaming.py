@@ -118,3 +118,19 @@ def test_status_documents_load_once_across_restarts(spark, small, tmp_path):
     want = parse_station_status(payloads)
     cols = [c for c in want.columns if c != "num_bikes_available_types"]
     assert spark_rows(loader.rows(), cols) == spark_rows(want, cols)
+
+
+def test_hourly_availability_stream_updates_groups_with_null_flags(spark, tmp_path):
+    from tests.test_marts import STATUS_SCHEMA
+    import datetime as dt
+
+    def rows(*bikes):
+        return [(1, None, b, 1, None, None, 1, 1, None, dt.datetime(2026, 10, 1, 10, i), "1.0") for i, b in enumerate(bikes)]
+
+    landing, ck = str(tmp_path / "landing"), str(tmp_path / "ck")
+    schema = spark.createDataFrame([], STATUS_SCHEMA).schema
+    spark.createDataFrame(rows(4, 6), STATUS_SCHEMA).write.mode("append").parquet(landing)
+    HourlyAvailabilityStream(spark, str(tmp_path / "out")).run(parquet_stream(spark, landing, schema), ck)
+    spark.createDataFrame(rows(8), STATUS_SCHEMA).write.mode("append").parquet(landing)
+    got = HourlyAvailabilityStream(spark, str(tmp_path / "out")).run(parquet_stream(spark, landing, schema), ck)
+    assert [(r["avg_bikes_available"], r["max_bikes_available"]) for r in got.collect()] == [(6.0, 8)]
