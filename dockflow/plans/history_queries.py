@@ -124,6 +124,25 @@ def _latest_capture(lists: DataFrame):
     return lists.agg(F.max("captured_at").alias("t")).first()["t"]
 
 
+# The moment the station list is reconstructed at.
+LIST_AS_OF = "2026-12-20 00:00:00"
+
+
+def station_list_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The station list as the history knew it at a given moment: each station's version
+    with ``valid_from <= moment`` and ``valid_to`` NULL or later. Stations first listed
+    after the moment are absent; vanished stations stay, as their versions stay open."""
+    history = marts.station_history(Tables(spark, root).lists())
+    at = F.to_timestamp(F.lit(LIST_AS_OF))
+    return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+
+
+STATION_LIST_AS_OF_SQL = f"""WITH {_HISTORY_CTE}
+SELECT * FROM history
+WHERE valid_from <= TIMESTAMPTZ '{LIST_AS_OF}+00'
+  AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '{LIST_AS_OF}+00')"""
+
+
 def detect_station_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each station of the newest captured list classified as new, changed or unchanged
     against the open versions built from all earlier captures."""
