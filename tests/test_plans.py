@@ -47,3 +47,21 @@ def test_no_python_evaluation(spark, root, query):
     p = plan(query(spark, root))
     for op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert op not in p
+
+
+@pytest.mark.parametrize(
+    "query", [mq.hourly_availability, mq.run_summary, mq.first_forecast_per_hour, aq.bike_type_totals_per_run]
+)
+def test_aggregations_combine_before_the_shuffle(spark, root, query):
+    p = plan(query(spark, root))
+    assert "partial_" in p
+    assert "Expand" not in p
+
+
+def test_previous_value_window_never_partitions_by_station_alone_over_readings(spark, root):
+    p = plan(mq.station_variation(spark, root))
+    assert "hashpartitioning(station_id" in p
+    # The readings are partitioned by station and hour; only the per-hour table is
+    # partitioned by station alone.
+    reading_exchanges = [line for line in p.splitlines() if "Arguments: hashpartitioning(station_id" in line]
+    assert any("snapshot_hour" in line for line in reading_exchanges)
