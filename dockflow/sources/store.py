@@ -21,13 +21,30 @@ from dockflow.operators.ordered import keep_last
 DAY = "day"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jvm_path, fs = _fs(spark, path)
     return bool(fs.exists(jvm_path))
 
 
+def committed_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` that hold a committed write (``_SUCCESS``)."""
+    jvm_path, fs = _fs(spark, path)
+    if not fs.exists(jvm_path):
+        return []
+    names = []
+    for status in fs.listStatus(jvm_path):
+        child = status.getPath()
+        if status.isDirectory() and fs.exists(child.suffix("/_SUCCESS")):
+            names.append(child.getName())
+    return names
+
+
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Accumulate rows: no key, no deduplication."""
     writer = df.write.mode("append")
@@ -95,17 +112,18 @@ class VersionedTable:
     """A table kept as numbered versions under ``path`` (``version=N``).
 
     ``write`` adds version N+1 next to the current one; readers see a version only after
-    its write committed, and ``read`` always returns the highest version."""
+    its write committed (its ``_SUCCESS`` marker exists), and ``read`` returns the highest
+    committed version. Finding it lists folder names only, however many versions exist."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def current_version(self) -> int:
-        if not path_exists(self.spark, self.path):
-            return 0
-        v = self.spark.read.parquet(self.path).agg(F.max("version").alias("v")).first()["v"]
-        return int(v or 0)
+        """The highest committed version, from the folder listing alone (no data read)."""
+        versions = [int(n.split("=", 1)[1]) for n in committed_children(self.spark, self.path)
+                    if n.startswith("version=")]
+        return max(versions, default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.current_version() if version is None else version
