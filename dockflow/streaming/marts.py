@@ -183,11 +183,12 @@ class WeatherMartStream:
         if not days:
             return
         rows = self.spark.read.parquet(self.mart).where(F.col(DAY).isin(days))
+        # All readings of a run share its hour's forecast, so its mean is that value.
         per_run = rows.groupBy("ingested_at").agg(
             F.count_distinct("station_id").alias("station_count"),
             F.avg("num_bikes_available").alias("avg_bikes_available"),
-            F.avg("precipitation").alias("precipitation"),
-            F.avg("temperature_2m").alias("temperature"),
+            F.max("precipitation").alias("precipitation"),
+            F.max("temperature_2m").alias("temperature"),
         )
         summary = per_run.select(
             "ingested_at",
