@@ -53,7 +53,9 @@ def sized_join(
         if not keep_small:
             return out
         return out.select(large["*"], *[small_b[c] for c in small.columns if c not in keys])
-    salt_cols = list(salt_from or large.columns)
+    # A deterministic salt (a hash of the row, not a random draw), so a retried task puts
+    # every row in the same copy again; nested columns are left out of the hash.
+    salt_cols = list(salt_from or [c for c, t in large.dtypes if not t.startswith(("map", "array", "struct"))])
     big = large.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salts)))
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     on = [big[k] == copies[k] for k in keys] + [big["_salt"] == copies["_salt"]]

@@ -54,3 +54,13 @@ def test_semi_and_anti_joins_agree_across_paths(spark):
         salted = sized_join(large, small, ["k"], how, max_rows=0, salts=5)
         assert fast.columns == salted.columns == ["k", "v"]
         assert spark_rows(fast) == spark_rows(salted)
+
+
+def test_salted_path_with_nested_columns(spark, data_dir):
+    from dockflow.tables import Tables
+
+    status = Tables(spark, f"{data_dir}/sf0.001").status()
+    keys = status.select("station_id").distinct().limit(5)
+    fast = sized_join(status, keys, ["station_id"], "left_semi")
+    salted = sized_join(status, keys, ["station_id"], "left_semi", max_rows=0)
+    assert fast.count() == salted.count() > 0
