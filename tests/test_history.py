@@ -1,4 +1,5 @@
-"""Type-2 history: one pass versus folding, point-in-time lookups and history checks."""
+"""Type-2 history: one pass versus folding, point-in-time lookups and history checks.
+The station lists here are made up for the tests."""
 
 import datetime as dt
 import random

@@ -1,5 +1,6 @@
 """Laws of the type-2 history on generated station lists: folding captures one by one
-equals the one-pass history; versions of a station never overlap and chain end to start."""
+equals the one-pass history; versions of a station never overlap and chain end to start.
+The lists are generated, made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,5 @@
-"""Size-checked joins: the broadcast path and the salted shuffle path agree."""
+"""Size-checked joins: the broadcast path and the salted shuffle path agree (inputs made
+up for the tests)."""
 
 import datetime as dt
 

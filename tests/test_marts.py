@@ -1,4 +1,5 @@
-"""Edge cases of the marts on small inputs built here."""
+"""Edge cases of the marts on small inputs built here; readings and forecasts are made
+up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,5 @@
-"""Ordered picks and the bucketed previous-value window against brute force."""
+"""Ordered picks and the bucketed previous-value window against brute force, on rows
+made up for the tests."""
 
 import datetime as dt
 import random
