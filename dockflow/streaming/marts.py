@@ -48,7 +48,11 @@ def _days_of(df: DataFrame, ts: str) -> list:
 
 
 class HourlyAvailabilityStream:
-    """Hourly availability maintained from a stream of readings."""
+    """Hourly availability maintained from a stream of readings.
+
+    The aggregation state holds every (station, state, hour) group, since no hour may be
+    closed early; on a cluster the RocksDB state store provider keeps that state off the
+    JVM heap. The state lives in the checkpoint, so one checkpoint serves one mart."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
