@@ -40,12 +40,15 @@ def keep_first_of_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[st
     """:func:`keep_first` for tables whose keys are nearly all unique.
 
     Keys occurring more than once are found by a narrow count over the key columns
-    (partial aggregation); rows of unique keys pass through an anti join against them
-    (broadcast after a size check) and only the repeated keys' rows go through the
-    whole-row aggregate. The wide rows are never shuffled as a whole, and a key repeated
-    many times still collapses map-side. Rows with a NULL key column go through the
-    aggregate as well."""
+    (partial aggregation), computed once and checkpointed to the shared folder; rows of
+    unique keys pass through an anti join against them (broadcast after a size check) and
+    only the repeated keys' rows go through the whole-row aggregate. The wide rows are
+    never shuffled as a whole, and a key repeated many times still collapses map-side.
+    Rows with a NULL key column go through the aggregate as well."""
     from dockflow.operators.joins import sized_join
+    from dockflow.session import shared_dir
+
+    shared_dir(df.sparkSession)
 
     complete = F.lit(True)
     for k in keys:
@@ -53,7 +56,7 @@ def keep_first_of_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[st
     keyed = df.where(complete)
     repeated = (
         keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-    )
+    ).checkpoint()
     singles = sized_join(keyed, repeated, keys, "left_anti")
     repeats = sized_join(keyed, repeated, keys, "left_semi").unionByName(df.where(~complete))
     return singles.unionByName(keep_first(repeats, keys, order))
