@@ -99,3 +99,24 @@ def test_run_lock_refuses_a_second_run(spark, out_dir):
                 pass
     with jobs.RunLock(wh):
         pass
+
+
+def test_hourly_refresh_loads_only_newer_documents(spark, small, out_dir):
+    from dockflow.sources import payloads as p
+
+    t = Tables(spark, small)
+    cutoff = dt.datetime(2027, 1, 2, 12)
+    source = f"{out_dir}/source"
+    t.status().where(F.col("ingested_at") <= F.lit(cutoff)).write.parquet(f"{source}/station_status.parquet")
+    for name in ("station_lists", "station_information", "weather"):
+        t.read(name).write.parquet(f"{source}/{name}.parquet")
+    wh = jobs.Warehouse(spark, f"{out_dir}/wh")
+    wh.seed_raw(source)
+    before = wh.raw("station_status").count()
+    payloads = t.payloads()
+    jobs.hourly_refresh(wh, payloads)
+    parsed = p.parse_station_status(payloads).where(F.col("ingested_at") > F.lit(cutoff)).count()
+    assert parsed > 0
+    assert wh.raw("station_status").count() == before + parsed
+    jobs.hourly_refresh(wh, payloads)
+    assert wh.raw("station_status").count() == before + parsed
