@@ -165,9 +165,7 @@ def scd2_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'scd2_apply')}/station_history")
     table.write(marts.station_history(lists.where(F.col("captured_at") < F.lit(latest))))
     history = table.read()
-    newest = history.agg(F.max(F.greatest("valid_from", F.coalesce("valid_to", "valid_from"))).alias("m")).first()["m"]
-    if newest is not None and latest <= newest:
-        raise ValueError(f"incoming list captured at {latest} is not newer than the history ({newest})")
+    h.ensure_newer(history, latest)
     incoming = lists.where(F.col("captured_at") == F.lit(latest)).drop("captured_at")
     table.write(h.scd2_apply(history, incoming, "station_id", marts.TRACKED, latest))
     return table.read()

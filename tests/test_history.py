@@ -155,3 +155,13 @@ def test_overlapping_versions_match_all_pairs_brute_force(spark):
                 want.append((a[0], a[1], b[1]))
     got = [tuple(r) for r in h.overlapping_versions(hist, "station_id").collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_an_older_list_is_refused(spark):
+    import pytest
+
+    t1, t2 = T(2026, 10, 1), T(2026, 10, 5)
+    hist = marts.station_history(lists(spark, [(1, t1, "A", 20, 1.0), (1, t2, "A", 30, 1.0)]))
+    with pytest.raises(ValueError):
+        h.ensure_newer(hist, T(2026, 10, 3))
+    h.ensure_newer(hist, T(2026, 10, 6))
