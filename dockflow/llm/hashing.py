@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; a longer text is one piece of its own.
 PIECE = 4 << 20
@@ -43,7 +44,7 @@ class Words(NamedTuple):
 
 def pieces(batch: pa.RecordBatch, text: int, size: int = PIECE) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``size`` bytes of text each, at least one row."""
-    lengths = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0))
+    lengths = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0))
     at = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
     k = 0
     while k < batch.num_rows:
@@ -54,7 +55,7 @@ def pieces(batch: pa.RecordBatch, text: int, size: int = PIECE) -> Iterator[pa.R
 
 def text_data(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes one after another, and where each begins (and the last ends)."""
-    column = pa.compute.fill_null(column.cast(pa.large_binary()), b"")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     whole = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dockflow.llm import decontamination, main_text, packing, token_counts as counting, token_files as files
+from dockflow.llm import decontamination, main_text, packing, simhash, substring_dedup, token_counts as counting, token_files as files
 from dockflow.llm.encoder import tokenizer_json
 from dockflow.llm.stages import run_folder
 
@@ -43,3 +43,14 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return simhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    left = substring_dedup.remove_repeated_passages(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
