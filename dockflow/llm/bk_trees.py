@@ -17,7 +17,7 @@ FRONTIER = 1 << 20
 
 
 class Forest:
-    """One tree for each value of ``tree``; fingerprints of a tree must be distinct."""
+    """One tree for each value of ``tree``."""
 
     def __init__(self, points: np.ndarray, tree: np.ndarray):
         n = len(points)
@@ -53,7 +53,7 @@ class Forest:
             near = (far <= radius) & (query < node)
             if near.any():
                 yield query[near], node[near]
-            low = np.searchsorted(self.keys, node * 65 + np.maximum(far - radius, 1))
+            low = np.searchsorted(self.keys, node * 65 + np.maximum(far - radius, 0))
             count = np.searchsorted(self.keys, node * 65 + np.minimum(far + radius, 64), "right") - low
             total = int(count.sum())
             if total:

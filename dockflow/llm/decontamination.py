@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from dockflow.llm.hashing import Words, pieces, split_words, text_data, word_hashes
+from dockflow.llm.hashing import ALPHANUMERIC, LOWER, Words, pieces, split_words, text_data, word_hashes
 from dockflow.llm.phrase_index import PhraseIndex
 
 #: Consecutive words that count as taken from an item.
@@ -24,14 +24,10 @@ BLOCK_BYTES = 8 << 20
 #: Corpus text in one index.
 SHARD_BYTES = 16 << 20
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-IN_WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
-
 
 def _words(column: pa.Array) -> tuple[Words, np.ndarray]:
     data, at = text_data(column)
-    words = split_words(LOWER[data], at, IN_WORD)
+    words = split_words(LOWER[data], at, ALPHANUMERIC)
     return words, word_hashes(words)
 
 

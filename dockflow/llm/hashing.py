@@ -31,6 +31,11 @@ INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of words that white space parts.
 PLAIN = np.array([not (b == 32 or 9 <= b <= 13) for b in range(256)])
 
+#: Bytes with A-Z in lower case, and which of those are letters, digits or non-ASCII.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+ALPHANUMERIC = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+
 
 class Words(NamedTuple):
     """Words of some texts: their bytes are ``data[start[i]:end[i]]``; those of text k are
@@ -82,12 +87,17 @@ def _powers(base: int, bits: int) -> np.ndarray:
     return out
 
 
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values of each span, the same wherever the span stands."""
+    bits = max(PIECE.bit_length(), len(values).bit_length())
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers(BASE, bits)[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * _powers(INVERSE, bits)[start])
+
+
 def word_hashes(words: Words) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, the same wherever the word stands."""
-    bits = max(PIECE.bit_length(), len(words.data).bit_length())
-    total = np.zeros(len(words.data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[words.data] * _powers(BASE, bits)[: len(words.data)], out=total[1:])
-    return mix((total[words.end] - total[words.start]) * _powers(INVERSE, bits)[words.start])
+    """A hash of each word's bytes."""
+    return span_hashes(BYTE_VALUES[words.data], words.start, words.end)
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dockflow.llm import decontamination, main_text, packing, quality, simhash, substring_dedup, token_counts as counting, token_files as files
+from dockflow.llm import decontamination, line_dedup, main_text, packing, quality, simhash, substring_dedup, token_counts as counting, token_files as files
 from dockflow.llm.encoder import tokenizer_json
 from dockflow.llm.stages import run_folder
 
@@ -59,3 +59,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return quality.judge_quality(_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document when one occurrence of each line stays."""
+    left = line_dedup.remove_repeated_lines(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
