@@ -79,7 +79,7 @@ def split_words(data: np.ndarray, at: np.ndarray, in_word: np.ndarray = PLAIN) -
 
 
 @functools.lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
+def powers(base: int, bits: int) -> np.ndarray:
     """base**0, base**1, ... modulo 2**64, 2**bits of them."""
     out = np.ones(1, np.uint64)
     for k in range(bits):
@@ -91,8 +91,8 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     """A 64-bit hash of the values of each span, the same wherever the span stands."""
     bits = max(PIECE.bit_length(), len(values).bit_length())
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(BASE, bits)[: len(values)], out=total[1:])
-    return mix((total[end] - total[start]) * _powers(INVERSE, bits)[start])
+    np.cumsum(values * powers(BASE, bits)[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * powers(INVERSE, bits)[start])
 
 
 def word_hashes(words: Words) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dockflow.llm import decontamination, line_dedup, main_text, packing, quality, simhash, substring_dedup, token_counts as counting, token_files as files
+from dockflow.llm import decontamination, line_dedup, main_text, packing, quality, simhash, substring_dedup, suffix_dedup, token_counts as counting, token_files as files
 from dockflow.llm.encoder import tokenizer_json
 from dockflow.llm.stages import run_folder
 
@@ -65,3 +65,9 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document when one occurrence of each line stays."""
     left = line_dedup.remove_repeated_lines(_table(spark, root, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without long byte strings that occur more than once."""
+    left = suffix_dedup.remove_repeated_strings(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
