@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; a longer text is one piece of its own.
-PIECE = 4 << 20
+PIECE = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -100,15 +100,27 @@ def word_hashes(words: Words) -> np.ndarray:
     return span_hashes(BYTE_VALUES[words.data], words.start, words.end)
 
 
-def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of ``size`` consecutive words of one text starts, and its hash."""
-    if len(hashes) < size:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    n = len(hashes) - size + 1
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on, whatever texts they belong to."""
+    n = max(0, len(hashes) - size + 1)
     total = hashes[:n].copy()
     for k in range(1, size):
         total *= np.uint64(BASE)
         total += hashes[k : k + n]
+    return mix(total)
+
+
+def window_starts(first: np.ndarray, size: int) -> np.ndarray:
+    """Words from which ``size`` consecutive words of one text start."""
     ends = np.repeat(first[1:], np.diff(first))
-    starts = np.flatnonzero(np.arange(n) + size <= ends[:n])
-    return starts, mix(total[starts])
+    return np.flatnonzero(np.arange(len(ends)) + size <= ends)
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from each place on."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[: len(values) - step], values[step:])
+        reach += step
+    return values

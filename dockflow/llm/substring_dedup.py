@@ -14,17 +14,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from dockflow.llm.hashing import mix, pieces, split_words, text_data, window_hashes, word_hashes
+from dockflow.llm.hashing import mix, pieces, run_hashes, smallest, split_words, text_data, window_starts, word_hashes
 from dockflow.llm.stages import text_bytes
 
 WINDOW = 13
 #: Rows of the sketch, and the largest number of cells in a row. A corpus with more windows
 #: than that has more of them grouped exactly; the result is the same.
 ROWS, LARGEST_ROW = 2, 1 << 30
-#: Cells merged by one task, and windows looked at together in one.
-SLICE, TOGETHER = 1 << 22, 1 << 22
+#: Cells merged by one task.
+SLICE = 1 << 22
+#: Windows of a task that are counted together, and candidates that are compared together.
+COUNTED, COMPARED = 1 << 22, 1 << 20
 #: Text for which one group of windows is made; its candidates are compared in one task.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
+#: Words whose hashes compete to be a window's anchor, which decides its group.
+ANCHOR_WORDS = 3
 
 
 def _cells(hashes: np.ndarray, row: int, width: int) -> np.ndarray:
@@ -45,23 +49,31 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int64)[steps != 255]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash, document and first word of every window, in portions of bounded size."""
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Hash, anchor, document and first word of every window, in portions of bounded size.
+
+    The anchor is the smallest hash of a few words inside the window; windows beside each
+    other mostly share it, and equal windows always do."""
+    few = min(ANCHOR_WORDS, size)
     for batch in (p for b in batches for p in pieces(b, 1)):
         words = split_words(*text_data(batch.column(1)))
-        start, hashes = window_hashes(word_hashes(words), words.first, size)
+        start = window_starts(words.first, size)
+        if not len(start):
+            continue
+        hashes = word_hashes(words)
+        anchors = smallest(run_hashes(hashes, few), size - few + 1)[start]
         text = np.searchsorted(words.first, start, "right") - 1
-        yield hashes, batch.column(0).to_numpy()[text], start - words.first[text]
+        yield run_hashes(hashes, size)[start], anchors, batch.column(0).to_numpy()[text], start - words.first[text]
 
 
-def _gathered(portions: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The same arrays in portions of about ``TOGETHER`` windows."""
+def _gathered(portions: Iterator[tuple[np.ndarray, ...]], amount: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same arrays in portions of about ``amount`` windows."""
     held: list[tuple[np.ndarray, ...]] = []
     size = 0
     for portion in portions:
         held.append(portion)
         size += len(portion[0])
-        if size >= TOGETHER:
+        if size >= amount:
             yield tuple(map(np.concatenate, zip(*held)))
             held, size = [], 0
     if size:
@@ -72,7 +84,7 @@ def repeated_cells(docs: DataFrame, size: int, width: int) -> list[np.ndarray]:
     """For each row of the sketch, one bit per cell: whether two windows fall into it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (hashes,) in _gathered((h,) for h, _, _ in _windows(batches, size)):
+        for (hashes,) in _gathered(((h,) for h, *_ in _windows(batches, size)), COUNTED):
             for row in range(ROWS):
                 cells = np.sort(_cells(hashes, row, width))
                 # A third window in a cell says no more than a second.
@@ -114,19 +126,19 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def estimated() -> Iterator[tuple[np.ndarray, ...]]:
-            for hashes, doc, at in _windows(batches, size):
+            for portion in _windows(batches, size):
                 for row, own in enumerate(bits.value):
-                    cells = _cells(hashes, row, width)
+                    cells = _cells(portion[0], row, width)
                     twice = own[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
-                    hashes, doc, at = hashes[twice], doc[twice], at[twice]
-                yield hashes, doc, at
+                    portion = tuple(x[twice] for x in portion)
+                yield portion
 
-        for hashes, doc, at in _gathered(estimated()):
-            order = np.lexsort((at, doc, hashes))
-            hashes, doc, at = hashes[order], doc[order], at[order]
+        for portion in _gathered(estimated(), COMPARED):
+            order = np.lexsort((portion[2], portion[0]))
+            hashes, anchors, doc, at = (x[order] for x in portion)
             new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
             known = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]  # repeats one seen here
-            group = (hashes % np.uint64(groups)).astype(np.int64)
+            group = (anchors % np.uint64(groups)).astype(np.int64)
             order = np.lexsort((at, doc, known, group))
             hashes, doc, at, known, group = hashes[order], doc[order], at[order], known[order], group[order]
             cut = np.concatenate([np.flatnonzero(np.diff(group, prepend=-1)), [len(group)]])

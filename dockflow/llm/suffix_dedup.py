@@ -24,7 +24,7 @@ ANCHOR = 32
 #: Low bits that tell places apart among equal hashes; a text may have so many bytes.
 PLACE_BITS = 30
 #: Contested spans in one suffix array, on average.
-SHARD_SPANS = 8192
+SHARD_SPANS = 2048
 
 
 def anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
