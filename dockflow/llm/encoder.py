@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: Id appended to every document.
 END_ID = 0
 #: Words remembered by one Python process; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 _UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 _CLOSING = frozenset(".,;:!?")
@@ -64,7 +64,8 @@ class TextEncoder:
     def pack(self, text: str) -> bytes:
         """Ids of a piece of text, not remembered."""
         if text[1:].isalpha() and text[0] == " ":  # the splitter keeps it whole
-            ids = [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            letters = BYTE_LETTERS[32] + text[1:] if text.isascii() else text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = [t.id for t in self.model.tokenize(letters)]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return array(self.dtype.char, ids).tobytes()
@@ -86,10 +87,11 @@ class _Remembered(dict):
     def __init__(self, encoder: TextEncoder):
         super().__init__()
         self.encoder = encoder
+        self.closing = {mark: encoder.pack(mark) for mark in _CLOSING}
 
     def __missing__(self, word: str) -> bytes:
         if word[-1] in _CLOSING and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.encoder.pack(word[-1])
+            ids = self[word[:-1]] + self.closing[word[-1]]
         else:
             ids = self.encoder.pack(word if word[0] == "\n" else " " + word)
         self[word] = ids

@@ -8,7 +8,7 @@ be alike. Inside a family the edit similarity of the texts decides.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from dockflow.llm.stages import kept
 #: Shorter lines (headings, answers) recur without being copies and always stay.
 MIN_WORDS = 5
 #: Largest distance of fingerprints, and smallest edit similarity of two copies of a line.
-DISTANCE, SIMILARITY = 4, 0.8
+DISTANCE, SIMILARITY = 3, 0.8
 
 LINE_BREAK = 10
 
@@ -78,18 +78,24 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def _shared(a: str, b: str, part: Callable[[str, int], str], most: int) -> int:
+    """The largest number of characters, up to ``most``, whose parts are equal."""
+    least = 0
+    while least < most:
+        middle = (least + most + 1) // 2
+        least, most = (middle, most) if part(a, middle) == part(b, middle) else (least, middle - 1)
+    return least
+
+
 def alike(a: str, b: str, least: float = SIMILARITY) -> bool:
     """Whether one line can be edited into the other with few enough changed characters."""
     allowed = int((1 - least) * max(len(a), len(b)) + 1e-9)
     if abs(len(a) - len(b)) > allowed:
         return False
-    start, stop = 0, min(len(a), len(b))
-    while start < stop and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < stop - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    start = _shared(a, b, lambda s, n: s[:n], min(len(a), len(b)))
+    a, b = a[start:], b[start:]
+    end = _shared(a, b, lambda s, n: s[len(s) - n :], min(len(a), len(b)))
+    a, b = a[: len(a) - end], b[: len(b) - end]
     return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
 
 
