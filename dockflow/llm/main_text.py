@@ -106,7 +106,11 @@ def main_text(html: str) -> str:
     density = np.maximum(density, np.convolve(weight, np.ones(WINDOW, int))[: len(weight)])  # or before it
     edges = np.flatnonzero(np.diff(np.concatenate([[0], density > 0, [0]])))
     least = 0 if marked else SURGE * density.max()
-    kept = [k for a, b in zip(edges[::2], edges[1::2]) if density[a:b].max() >= least for k in range(a, b)]
+    kept: list[int] = []
+    for a, b in zip(edges[::2], edges[1::2]):
+        own = a + np.flatnonzero(weight[a:b])
+        if density[a:b].max() >= least:
+            kept += range(own[0], own[-1] + 1)
     return "\n".join(page.lines[k][0] for k in kept if page.lines[k][0] and (page.lines[k][2] or not marked))
 
 
