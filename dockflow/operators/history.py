@@ -100,12 +100,14 @@ def detect_changes(
     return joined.withColumn(change, label).drop("_new", "_old")
 
 
-def ensure_newer(history: DataFrame, at) -> None:
-    """Refuse a list captured no later than the history's latest change: applying it
-    would rewrite the past (one small aggregate)."""
+def ensure_newer(history: DataFrame, at, applied=None) -> None:
+    """Refuse a list captured no later than the history's latest change, or than the last
+    list ``applied`` to it even if that changed nothing: applying it would rewrite the past
+    (one small aggregate)."""
     newest = history.agg(
         F.max(F.greatest(VALID_FROM, F.coalesce(VALID_TO, VALID_FROM))).alias("m")
     ).first()["m"]
+    newest = max((t for t in (newest, applied) if t is not None), default=None)
     if newest is not None and at <= newest:
         raise ValueError(f"incoming list captured at {at} is not newer than the history ({newest})")
 

@@ -9,7 +9,6 @@ forecast.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +73,8 @@ def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of readings having any forecast for their UTC hour (repeated forecasts do
     not count twice): ``readings``, ``matched``, ``ratio``."""
     daily = daily_weather_coverage(spark, root)
-    return daily.agg(
-        F.sum("readings").cast("bigint").alias("readings"), F.sum("matched").cast("bigint").alias("matched")
-    ).select("readings", "matched", (F.col("matched") / F.col("readings")).alias("ratio"))
+    total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("readings", "matched")]
+    return daily.agg(*total).select("readings", "matched", F.try_divide("matched", "readings").alias("ratio"))
 
 
 def daily_weather_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -145,26 +143,17 @@ FROM station_status
 
 
 def volume_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Dashboard volume indicators as ``(kpi, value)`` rows: runs collected, stations
-    tracked (distinct stations ever reporting), largest run, days of history (Paris local
-    dates with a run)."""
-    t = Tables(spark, root)
-    runs = run_summary(spark, root)
-    per_run = runs.agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.max("station_count").alias("max_stations_per_run"),
+    """Dashboard volume indicators in one row: runs collected, the most stations seen in a
+    run, Paris local dates with a run, first and last run, and readings held."""
+    runs = run_summary(spark, root).agg(
+        F.count(F.lit(1)).alias("runs_collected"),
+        F.max("station_count").cast("bigint").alias("stations_tracked"),
         F.count_distinct("date").alias("history_days"),
+        F.min("ingested_at").alias("first_run"),
+        F.max("ingested_at").alias("last_run"),
     )
-    stations = t.status().where(F.col("station_id").isNotNull()).select("station_id").distinct().agg(
-        F.count(F.lit(1)).alias("stations_tracked")
-    )
-    parts = [
-        per_run.select(F.lit("runs").alias("kpi"), F.col("runs").cast("bigint").alias("value")),
-        stations.select(F.lit("stations_tracked").alias("kpi"), F.col("stations_tracked").cast("bigint").alias("value")),
-        per_run.select(F.lit("max_stations_per_run").alias("kpi"), F.col("max_stations_per_run").cast("bigint").alias("value")),
-        per_run.select(F.lit("history_days").alias("kpi"), F.col("history_days").cast("bigint").alias("value")),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    readings = Tables(spark, root).status().agg(F.count(F.lit(1)).alias("readings"))
+    return runs.join(readings)  # two single rows
 
 
 def station_uptime(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +335,7 @@ def weather_load_summary(spark: SparkSession, root: str) -> DataFrame:
     return weather_summary(Tables(spark, root).weather())
 
 
-WEATHER_LOAD_SUMMARY_SQL = "SELECT count(*) AS rows, min(time) AS first_hour, max(time) AS last_hour FROM weather"
+WEATHER_LOAD_SUMMARY_SQL = "SELECT count(*) AS row_count, min(time) AS min_time, max(time) AS max_time FROM weather"
 
 
 def status_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -362,25 +351,28 @@ def load_summary(information: DataFrame, status: DataFrame) -> DataFrame:
     Two small aggregates: the latest run and the row count first, then the bikes of that
     run alone, a filter on the capture time that Parquet statistics (and, on a table
     stored by day, the day folders) narrow down."""
-    totals = status.agg(F.max("ingested_at").alias("last_run"), F.count(F.lit(1)).alias("history_rows")).first()
+    last = F.max("ingested_at")
+    totals = status.agg(
+        F.unix_micros(last).alias("last_run"), utc_day(last).alias("day"), F.count(F.lit(1)).alias("history_rows")
+    ).first()
     last_run = totals["last_run"]
     bikes = None
     if last_run is not None:
-        latest = status.where(F.col("ingested_at") == F.lit(last_run))
+        latest = status.where(F.col("ingested_at") == F.timestamp_micros(F.lit(last_run)))
         if "day" in status.columns:
-            latest = latest.where(F.col("day") == F.lit(last_run.date()))
+            latest = latest.where(F.col("day") == F.lit(totals["day"]))
         bikes = latest.agg(F.sum("num_bikes_available").alias("b")).first()["b"]
     stations = information.count()
     return status.sparkSession.createDataFrame(
         [(stations, last_run, bikes, totals["history_rows"])],
-        "station_count bigint, last_run timestamp, bikes_last_run bigint, history_rows bigint",
-    )
+        "station_count bigint, last_run bigint, bikes_last_run bigint, history_rows bigint",
+    ).withColumn("last_run", F.timestamp_micros("last_run"))
 
 
 def weather_summary(weather: DataFrame) -> DataFrame:
     """One row: forecast rows held and the first and last forecast hour."""
     return weather.agg(
-        F.count(F.lit(1)).alias("rows"), F.min("time").alias("first_hour"), F.max("time").alias("last_hour")
+        F.count(F.lit(1)).alias("row_count"), F.min("time").alias("min_time"), F.max("time").alias("max_time")
     )
 
 

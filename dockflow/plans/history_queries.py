@@ -11,7 +11,7 @@ from dockflow.operators.joins import orphans, sized_join
 from dockflow.operators.quality import keys_with_many_rows, out_of_bounds
 from dockflow.plans import marts
 from dockflow.session import new_run_dir
-from dockflow.sources.store import VersionedTable
+from dockflow.sources.store import VersionedTable, published_by_day
 from dockflow.tables import Tables
 
 # Every column of a station list, compared by the change log in this order.
@@ -163,9 +163,10 @@ def scd2_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     lists = Tables(spark, root).lists()
     latest = _latest_capture(lists)
     table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'scd2_apply')}/station_history")
-    table.write(marts.station_history(lists.where(F.col("captured_at") < F.lit(latest))))
+    earlier = lists.where(F.col("captured_at") < F.lit(latest))
+    table.write(marts.station_history(earlier))
     history = table.read()
-    h.ensure_newer(history, latest)
+    h.ensure_newer(history, latest, _latest_capture(earlier))
     incoming = lists.where(F.col("captured_at") == F.lit(latest)).drop("captured_at")
     table.write(h.scd2_apply(history, incoming, "station_id", marts.TRACKED, latest))
     return table.read()
@@ -224,14 +225,19 @@ def capacity_at_reading_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Station-by-run fact with measures, change, station version, hour key and row key."""
+    """Station-by-run fact with measures, change, station version, hour key and row key,
+    published by UTC day and clustered by station."""
+    return published_by_day(_fact(spark, root), "snapshot_fact")
+
+
+def _fact(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return marts.snapshot_fact(t.status(), _dimension(t))
 
 
 def unresolved_fact_keys(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose station version or calendar hour is missing."""
-    fact = snapshot_fact(spark, root)
+    fact = _fact(spark, root)
     missing = (
         F.when(F.col("station_version_id").isNull() & F.col("time_id").isNull(), F.lit("both"))
         .when(F.col("station_version_id").isNull(), F.lit("version"))
@@ -252,12 +258,12 @@ def within_capacity(spark: SparkSession, root: str) -> DataFrame:
     readings = t.status().select("station_id", "ingested_at", "num_bikes_available")
     joined = sized_join(readings, stations, ["station_id"], "inner")
     return joined.where(out_of_bounds("num_bikes_available", 0, "capacity")).select(
-        "station_id", "name", "ingested_at", "num_bikes_available", "capacity"
+        "station_id", "name", "num_bikes_available", "capacity", "ingested_at"
     )
 
 
 WITHIN_CAPACITY_SQL = """
-SELECT ss.station_id, si.name, ss.ingested_at, ss.num_bikes_available, si.capacity
+SELECT ss.station_id, si.name, ss.num_bikes_available, si.capacity, ss.ingested_at
 FROM station_information si JOIN station_status ss ON si.station_id = ss.station_id
 WHERE ss.num_bikes_available < 0 OR ss.num_bikes_available > si.capacity
 """

@@ -32,6 +32,7 @@ from dockflow.operators.quality import (
 from dockflow.functions.time import utc_day
 from dockflow.plans import marts
 from dockflow.plans.analysis_queries import load_summary, weather_summary
+from dockflow.plans.staging import latest_batch
 from dockflow.session import ensure_utc
 from dockflow.sources import payloads as p
 from dockflow.sources.store import DAY, VersionedTable, append, path_exists, replace, write_by_day
@@ -107,21 +108,25 @@ LOAD_LOG = "load_log"
 
 
 def loaded_through(wh: Warehouse, table: str, ts: str):
-    """Latest capture time already loaded into ``table``: read from the small load log
-    kept by the ingestion jobs, or - for a table loaded by other means - from the table
-    itself once."""
+    """Latest capture time already loaded into ``table``, in microseconds since 1970.
+
+    The load log kept by the ingestion jobs says where to look: only rows after its entry
+    are read, by day folder and Parquet statistics. They are there if a run stopped between
+    appending a batch and logging it."""
+    logged = None
     if path_exists(wh.spark, wh.ops_path(LOAD_LOG)):
-        logged = (
-            wh.spark.read.parquet(wh.ops_path(LOAD_LOG))
-            .where(F.col("table") == table)
-            .agg(F.max("captured_through").alias("m"))
-            .first()["m"]
-        )
-        if logged is not None:
-            return logged
+        log = wh.spark.read.parquet(wh.ops_path(LOAD_LOG)).where(F.col("table") == table)
+        logged = log.agg(F.unix_micros(F.max("captured_through")).alias("m")).first()["m"]
     if not wh.has_raw(table):
-        return None
-    return wh.raw(table).agg(F.max(ts).alias("m")).first()["m"]
+        return logged
+    rows = wh.raw(table)
+    if logged is not None:
+        since = F.timestamp_micros(F.lit(logged))
+        rows = rows.where(F.col(ts) > since)
+        if DAY in rows.columns:
+            rows = rows.where(F.col(DAY) >= utc_day(since))
+    held = rows.agg(F.unix_micros(F.max(ts)).alias("m")).first()["m"]
+    return logged if held is None else held
 
 
 def _newer(wh: Warehouse, payloads: DataFrame, only_new: bool, table: str, ts: str) -> DataFrame:
@@ -130,7 +135,7 @@ def _newer(wh: Warehouse, payloads: DataFrame, only_new: bool, table: str, ts: s
     if not only_new:
         return payloads
     latest = loaded_through(wh, table, ts)
-    return payloads if latest is None else payloads.where(p.document_time() > F.lit(latest))
+    return payloads if latest is None else payloads.where(p.document_time() > F.timestamp_micros(F.lit(latest)))
 
 
 def _stage(wh: Warehouse, rows: DataFrame, name: str) -> DataFrame:
@@ -147,21 +152,27 @@ def _append_raw(wh: Warehouse, batch: DataFrame, table: str, ts: str) -> None:
         append(batch.withColumn(DAY, utc_day(ts)), wh.raw_path(table), [DAY])
     else:
         append(batch, wh.raw_path(table))
-    through = batch.agg(F.max(ts).alias("m"), F.count(F.lit(1)).alias("n")).first()
-    if through["m"] is not None:
-        entry = wh.spark.createDataFrame(
-            [(table, through["m"], through["n"])], "table string, captured_through timestamp, rows bigint"
-        ).withColumn("loaded_at", F.current_timestamp())
-        append(entry, wh.ops_path(LOAD_LOG))
+    entry = batch.agg(F.max(ts).alias("captured_through"), F.count(F.lit(1)).alias("rows")).where("rows > 0")
+    append(entry.select(F.lit(table).alias("table"), "captured_through", "rows", F.current_timestamp().alias("loaded_at")),
+           wh.ops_path(LOAD_LOG))
+
+
+def _record(wh: Warehouse, rows: DataFrame, name: str, keys: list[str], at: str) -> None:
+    """Append findings about documents to an ``ops`` table, each once however often the
+    documents are looked at; ``at`` is the column for the time of the finding."""
+    path = wh.ops_path(name)
+    if path_exists(wh.spark, path):
+        rows = rows.join(wh.spark.read.parquet(path).select(*keys).distinct(), keys, "left_anti")
+    append(rows.withColumn(at, F.current_timestamp()), path)
 
 
 def ingest_station_feeds(wh: Warehouse, payloads: DataFrame, only_new: bool = False) -> DataFrame:
     """Station ingestion: resolve feed URLs, quarantine unloadable documents, append the
-    parsed status rows to the status history and replace the current station list with
-    the latest information document. With ``only_new``, documents captured no later than
+    parsed status rows to the status history and every station list to the captured lists,
+    and replace the current station list with the latest one. With ``only_new``, documents captured no later than
     what is loaded count as loaded. Returns the appended status rows."""
-    append(p.resolve_feeds(payloads).withColumn("resolved_at", F.current_timestamp()), wh.ops_path("feed_urls"))
-    append(p.quarantine(payloads), wh.ops_path("quarantine"))
+    _record(wh, p.resolve_feeds(payloads), "feed_urls", ["path", "name"], "resolved_at")
+    _record(wh, p.quarantine(payloads), "quarantine", ["path"], "found_at")
 
     status = p.parse_station_status(_newer(wh, payloads, only_new, "station_status", "ingested_at"))
     batch = _stage(wh, status.withColumn("load_id", F.lit(f"{time.time():.6f}")).select(*STATUS_COLUMNS),
@@ -169,11 +180,10 @@ def ingest_station_feeds(wh: Warehouse, payloads: DataFrame, only_new: bool = Fa
     _append_raw(wh, batch, "station_status", "ingested_at")
 
     info = p.parse_station_information(_newer(wh, payloads, only_new, "station_lists", "captured_at"))
-    newest = info.agg(F.max("captured_at").alias("m")).first()["m"]
-    if newest is not None:
-        current = _stage(wh, info.where(F.col("captured_at") == F.lit(newest)).select(*LIST_COLUMNS), "station_lists")
-        _append_raw(wh, current, "station_lists", "captured_at")
-        replace(current.drop("captured_at"), wh.raw_path("station_information"))
+    lists = _stage(wh, info.select(*LIST_COLUMNS), "station_lists")
+    if not lists.isEmpty():
+        replace(latest_batch(lists, "captured_at").drop("captured_at"), wh.raw_path("station_information"))
+        _append_raw(wh, lists, "station_lists", "captured_at")
     summary = load_summary(wh.raw("station_information"), wh.raw("station_status"))
     append(summary.withColumn("reported_at", F.current_timestamp()), wh.ops_path("status_load_summary"))
     return batch.drop("load_id")
@@ -182,8 +192,8 @@ def ingest_station_feeds(wh: Warehouse, payloads: DataFrame, only_new: bool = Fa
 def ingest_weather_feed(wh: Warehouse, payloads: DataFrame, only_new: bool = False) -> DataFrame:
     """Weather ingestion: append each complete document's hourly rows to the weather
     history and report rejected documents. Returns the appended rows."""
-    report = p.validate_weather(payloads).withColumn("checked_at", F.current_timestamp())
-    append(report.where(F.col("status").isin("malformed", "missing_array")), wh.ops_path("weather_rejected"))
+    rejected = p.validate_weather(payloads).where(F.col("status").isin("malformed", "missing_array"))
+    _record(wh, rejected, "weather_rejected", ["path"], "checked_at")
     rows = p.parse_weather(_newer(wh, payloads, only_new, "weather", "ingested_at"))
     batch = _stage(wh, rows.select(*WEATHER_COLUMNS), "weather")
     _append_raw(wh, batch, "weather", "ingested_at")
@@ -194,34 +204,41 @@ def ingest_weather_feed(wh: Warehouse, payloads: DataFrame, only_new: bool = Fal
 
 # ----------------------------------------------------------------------------- snapshot
 
-APPLIED = "applied_through"
+APPLIED = "applied_captures"
 
 
 def snapshot_station_dimension(wh: Warehouse, lists: DataFrame) -> DataFrame:
     """Fold every capture newer than those already applied into the station history, in
     capture-time order, and write the result as the next history version.
 
-    Each version records the last capture it includes, so a restarted run skips captures
-    already applied; captures are folded in one pass (:func:`scd2_extend`), which equals
-    applying them one by one."""
+    The captures applied are recorded beside the history, so a restarted run skips them;
+    new ones are folded in one pass (:func:`scd2_extend`), which equals applying them one by
+    one. A list that arrives after a later one was applied changes the past, so the history
+    is then built anew from all lists."""
     table = wh.history()
     version = table.current_version()
     columns = marts.STATION_COLUMNS
     if version:
         stored = table.read()
-        applied = stored.agg(F.max(APPLIED).alias("m")).first()["m"]
-        new = lists.where(F.col("captured_at") > F.lit(applied))
-        latest = new.agg(F.max("captured_at").alias("m")).first()["m"]
-        if latest is None:
+        applied = stored.select(F.explode(APPLIED).alias("captured_at")).distinct()
+        due = lists.join(applied, "captured_at", "left_anti")
+        state = due.agg(F.unix_micros(F.min("captured_at")).alias("first")).first()["first"]
+        if state is None:
             return stored.drop(APPLIED)
-        history = h.scd2_extend(stored.drop(APPLIED), new.select(*columns, "captured_at"), "station_id",
-                                marts.TRACKED, "captured_at")
+        last = applied.agg(F.unix_micros(F.max("captured_at")).alias("last")).first()["last"]
+        if state > last:
+            history = h.scd2_extend(stored.drop(APPLIED), due.select(*columns, "captured_at"), "station_id",
+                                    marts.TRACKED, "captured_at")
+        else:
+            history = marts.station_history(lists)
+    elif lists.isEmpty():
+        raise ValueError("no station list has been captured yet")
     else:
-        latest = lists.agg(F.max("captured_at").alias("m")).first()["m"]
-        if latest is None:
-            raise ValueError("no station list has been captured yet")
         history = marts.station_history(lists)
-    table.write(history.withColumn(APPLIED, F.lit(latest).cast("timestamp")))
+    # One row carries the capture times: a few a day, however many stations there are.
+    captures = lists.select("captured_at").distinct().agg(F.sort_array(F.collect_list("captured_at")).alias(APPLIED))
+    first = history.agg(F.min("version_id").alias("version_id")).join(captures)
+    table.write(history.join(first, "version_id", "left").select(*history.columns, APPLIED))
     return table.read().drop(APPLIED)
 
 
@@ -319,11 +336,16 @@ def run_quality_tests(wh: Warehouse) -> DataFrame:
 
 class RunLock:
     """Only one active run per warehouse: a lock file created atomically (the create fails
-    if the file exists) and removed by the run that created it."""
+    if the file exists) and removed by the run that created it.
 
-    def __init__(self, wh: Warehouse):
+    A run that died leaves its file behind. Once that is older than ``stale_after_hours``,
+    the next run takes the next number; of two that try, one gets it."""
+
+    def __init__(self, wh: Warehouse, stale_after_hours: float = 12.0):
         self.spark = wh.spark
-        self.path = f"{wh.root}/ops/_run.lock"
+        self.folder = f"{wh.root}/ops/_locks"
+        self.path = ""
+        self.stale_after = stale_after_hours * 3600
         self._held = False
 
     def _fs(self):
@@ -332,6 +354,12 @@ class RunLock:
         return p_, p_.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def __enter__(self):
+        self.path = self.folder
+        p_, fs = self._fs()
+        left = [(int(f.getPath().getName()), f.getModificationTime() / 1000) for f in fs.listStatus(p_)] if fs.exists(p_) else []
+        if any(time.time() - at < self.stale_after for _, at in left):
+            raise RuntimeError(f"another run holds a lock in {self.folder}")
+        self.path = f"{self.folder}/{max((n for n, _ in left), default=0) + 1}"
         p_, fs = self._fs()
         if not fs.createNewFile(p_):
             raise RuntimeError(f"another run holds {self.path}")
@@ -361,8 +389,7 @@ def hourly_refresh(wh: Warehouse, payloads: DataFrame, retry_wait_seconds: float
     """One hourly run: ingest new station and weather documents (only those captured after
     what is loaded), update the station history, rebuild the models and run the data
     tests, in that order. Each step is retried twice, ``retry_wait_seconds`` apart; a
-    rerun loads and applies nothing twice. A lock file keeps runs from overlapping; a run
-    that dies leaves it behind for an operator to clear."""
+    rerun loads and applies nothing twice. A lock file keeps runs from overlapping."""
 
     def step(fn):
         return with_retries(fn, wait_seconds=retry_wait_seconds)

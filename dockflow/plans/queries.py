@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.plans import marts, staging
+from dockflow.sources.store import published_by_day
 from dockflow.tables import Tables
 
 
@@ -79,9 +80,10 @@ SELECT time, temperature_2m, windspeed_10m, precipitation, ingested_at FROM (
 
 
 def usage_with_weather(spark: SparkSession, root: str) -> DataFrame:
-    """Every reading with its hour's first forecast and a text row key."""
+    """Every reading with its hour's first forecast and a text row key, published by UTC
+    day and clustered by station."""
     t = Tables(spark, root)
-    return marts.usage_with_weather(t.status(), t.weather())
+    return published_by_day(marts.usage_with_weather(t.status(), t.weather()), "usage_with_weather")
 
 
 _FIRST_FORECAST_CTE = """

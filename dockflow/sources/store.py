@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.time import utc_day
 from dockflow.operators.ordered import keep_last
+from dockflow.session import new_run_dir
 
 DAY = "day"
 
@@ -32,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as tables of several part files are."""
+    jvm_path, fs = _fs(spark, path)
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
+
+
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` that hold a committed write (``_SUCCESS``)."""
     jvm_path, fs = _fs(spark, path)
@@ -83,10 +90,19 @@ def write_by_day(
 
     Rows are range-partitioned on (day, cluster keys, ts) so that one day spreads over
     several tasks - even a single station's day, thanks to the time column - and sorted
-    within each task, which gives tight Parquet min/max statistics on the cluster keys."""
+    within each task, which gives tight Parquet min/max statistics on the cluster keys.
+    Overwriting replaces the whole table, days that ``df`` no longer has included."""
     keys = [DAY, *cluster_by, ts]
     staged = df.withColumn(DAY, utc_day(ts)).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    staged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(path)
+    staged.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(path)
+
+
+def published_by_day(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written with :func:`write_by_day` to a new folder of the shared storage, and
+    read from there without the day column."""
+    path = new_run_dir(df.sparkSession, name)
+    write_by_day(df, path)
+    return df.sparkSession.read.parquet(path).drop(DAY)
 
 
 def read_days(

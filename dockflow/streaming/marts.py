@@ -163,11 +163,10 @@ class WeatherMartStream:
         hours_changed = changed.limit(1).count() > 0
         if not hours_changed:
             return
+        days = sorted(r[0] for r in changed.select(utc_day("time")).distinct().collect())
         self.forecasts.write(combined)
-        hours = [r[0] for r in changed.distinct().collect()]
-        if not hours or not path_exists(self.spark, self.mart):
+        if not days or not path_exists(self.spark, self.mart):
             return
-        days = sorted({h.date() for h in hours})
         self._reenrich(days)
         self._refresh_summary(days)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.session import ensure_utc
+from dockflow.sources.store import is_folder
 
 
 def table_stream(
@@ -14,11 +15,15 @@ def table_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``: ``<name>.parquet`` or the
-    files of a ``<name>`` sub-folder. Files are picked up once each, in arrival order."""
+    """Stream the Parquet files of table ``name`` in ``folder``: ``<name>.parquet``, a single
+    file or a folder of part files. Files are picked up once each, in arrival order."""
     ensure_utc(spark)
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    if is_folder(spark, table):
+        folder = table
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -301,13 +301,14 @@ def test_quarantine(spark, data_dir, folder):
 def test_volume_kpis(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     status = table(root, "station_status")
-    kpis = {r["kpi"]: r["value"] for r in aq.volume_kpis(spark, root).collect()}
+    (kpis,) = aq.volume_kpis(spark, root).collect()
     runs = defaultdict(set)
     for r in status:
         runs[r["ingested_at"]].add(r["station_id"])
-    assert kpis["runs"] == len(runs)
-    assert kpis["stations_tracked"] == len({r["station_id"] for r in status})
-    assert kpis["max_stations_per_run"] == max(len(s) for s in runs.values())
+    assert kpis["runs_collected"] == len(runs)
+    assert kpis["stations_tracked"] == max(len(s) for s in runs.values())
+    assert (kpis["first_run"], kpis["last_run"]) == (min(runs), max(runs))
+    assert kpis["readings"] == len(status)
 
 
 def test_spark_rows_helper_is_order_insensitive(spark):

@@ -165,3 +165,5 @@ def test_an_older_list_is_refused(spark):
     with pytest.raises(ValueError):
         h.ensure_newer(hist, T(2026, 10, 3))
     h.ensure_newer(hist, T(2026, 10, 6))
+    with pytest.raises(ValueError):  # the list of the 7th changed nothing, but was applied
+        h.ensure_newer(hist, T(2026, 10, 6), applied=T(2026, 10, 7))

@@ -5,7 +5,9 @@ import pytest
 
 from dockflow.plans import analysis_queries as aq
 from dockflow.plans import history_queries as hq
+from dockflow.plans import marts
 from dockflow.plans import queries as mq
+from dockflow.tables import Tables
 from tests.compare import formatted_plan
 
 
@@ -19,9 +21,9 @@ def root(data_dir):
 
 
 def test_usage_mart_broadcasts_hourly_forecasts_and_prunes_columns(spark, root):
-    p = plan(mq.usage_with_weather(spark, root))
-    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    text = formatted_plan(mq.usage_with_weather(spark, root))
+    t = Tables(spark, root)
+    text = plan(marts.usage_with_weather(t.status(), t.weather()))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     assert "ReadSchema: struct<station_id:bigint,num_bikes_available:bigint,ingested_at:timestamp>" in text
 
 
@@ -31,7 +33,7 @@ def test_read_days_pushes_the_time_filter_into_the_scan(spark, root):
     assert "ReadSchema: struct<station_id:bigint,num_bikes_available:bigint,ingested_at:timestamp>" in text
 
 
-@pytest.mark.parametrize("query", [hq.snapshot_fact, hq.point_in_time_versions, hq.capacity_at_reading_check])
+@pytest.mark.parametrize("query", [hq.unresolved_fact_keys, hq.point_in_time_versions, hq.capacity_at_reading_check])
 def test_interval_join_is_a_hash_join_with_a_residual(spark, root, query):
     p = plan(query(spark, root))
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
