@@ -87,6 +87,25 @@ def _shared(a: str, b: str, part: Callable[[str, int], str], most: int) -> int:
     return least
 
 
+def _edits_at_most(a: str, b: str, enough: int) -> int:
+    """An upper bound of the edit distance: differing stretches count whole, and the texts
+    are read on from where a few characters agree again. Tells most copies of very long
+    lines at once."""
+    cost = 0
+    while a and b and cost <= enough:
+        same = _shared(a, b, lambda s, n: s[:n], min(len(a), len(b)))
+        a, b = a[same:], b[same:]
+        for step in (4, 8, 16, 32, 64, 128):
+            place = b.find(a[step : step + 16], 0, 4 * step + 32) if len(a) >= step + 16 else -1
+            if place >= 0:
+                cost += max(step, place)
+                a, b = a[step:], b[place:]
+                break
+        else:
+            break
+    return cost + max(len(a), len(b))
+
+
 def alike(a: str, b: str, least: float = SIMILARITY) -> bool:
     """Whether one line can be edited into the other with few enough changed characters."""
     allowed = int((1 - least) * max(len(a), len(b)) + 1e-9)
@@ -96,7 +115,7 @@ def alike(a: str, b: str, least: float = SIMILARITY) -> bool:
     a, b = a[start:], b[start:]
     end = _shared(a, b, lambda s, n: s[len(s) - n :], min(len(a), len(b)))
     a, b = a[: len(a) - end], b[: len(b) - end]
-    return max(len(a), len(b)) <= allowed or edit_distance(a, b) <= allowed
+    return _edits_at_most(a, b, allowed) <= allowed or edit_distance(a, b) <= allowed
 
 
 def _verified(prints: np.ndarray, texts: list[str]) -> np.ndarray:
