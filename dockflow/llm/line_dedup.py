@@ -1,8 +1,8 @@
 """Keeping one occurrence of lines that recur in a corpus, exactly or with small changes.
 
 Lines are compared as words: letters and digits, A-Z in lower case, without punctuation.
-Equal lines meet first, as counts. Distinct ones get a SimHash fingerprint of their words;
-fingerprints within a few bits share a block of bits, which finds families of lines that may
+Equal lines meet first, as counts. Distinct ones get a SimHash fingerprint of their distinct
+words (with repeats, a language's commonest words would make its long lines alike); fingerprints within a few bits share a block of bits, which finds families of lines that may
 be alike. Inside a family the edit similarity of the texts decides.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from dockflow.llm.bk_trees import Forest, joined
 from dockflow.llm.components import connected_groups
-from dockflow.llm.hashing import ALPHANUMERIC, LOWER, pieces, span_hashes, split_words, text_data, word_hashes
+from dockflow.llm.hashing import ALPHANUMERIC, LOWER, mix, pieces, span_hashes, split_words, text_data, word_hashes
 from dockflow.llm.simhash import near_links
 from dockflow.llm.stages import kept
 
@@ -27,6 +27,27 @@ DISTANCE, SIMILARITY = 3, 0.8
 
 LINE_BREAK = 10
 
+#: The bits of each byte as eight one-byte counters.
+COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
+
+
+def word_set_prints(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A fingerprint for each line ``hashes[first:last]``, none of them empty: the bits set
+    in over half of the hashes of its distinct words."""
+    sizes = last - first
+    line = np.repeat(np.arange(len(first), dtype=np.uint64), sizes)
+    place = np.arange(len(line)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    words = np.sort(line << np.uint64(32) | hashes[place] >> np.uint64(32))
+    words = words[np.concatenate([[True], words[1:] != words[:-1]])]
+    at = np.searchsorted(words, np.arange(len(first) + 1, dtype=np.uint64) << np.uint64(32))
+    sizes = np.diff(at)
+    # One-byte counters hold 255 words, so longer lines are counted in parts.
+    starts = np.flatnonzero((np.arange(len(words)) - np.repeat(at[:-1], sizes)) % 255 == 0)
+    octets = mix(words & np.uint64(0xFFFFFFFF)).view(np.uint8).reshape(-1, 8)
+    parts = np.stack([np.add.reduceat(COUNTERS[octets[:, k]], starts) for k in range(8)], axis=1).view(np.uint8)
+    counts = np.add.reduceat(parts, np.searchsorted(starts, at[:-1]), axis=0, dtype=np.int32)
+    return np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view("<i8")[:, 0]
+
 
 def _line_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash and fingerprint of every line of at least ``MIN_WORDS`` words."""
@@ -41,11 +62,7 @@ def _line_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         hashes = word_hashes(words)
         keys = span_hashes(hashes, first[long], last[long])
-        # Lines follow one another, so the words of skipped lines are cut off as their own.
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        cuts = np.unique(np.concatenate([first[long], last[long]]))
-        counts = np.add.reduceat(bits, cuts[cuts < len(hashes)], axis=0, dtype=np.int32)[np.searchsorted(cuts, first[long])]
-        prints = np.packbits(2 * counts > (last - first)[long, None], axis=1, bitorder="little").view("<i8")[:, 0]
+        prints = word_set_prints(hashes, first[long], last[long])
         text = np.searchsorted(at, line_at[long], "right") - 1
         line = np.searchsorted(breaks, line_at[long], "right") - np.searchsorted(breaks, at[text], "right")
         yield pa.RecordBatch.from_arrays(
