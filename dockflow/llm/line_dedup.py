@@ -1,8 +1,8 @@
 """Keeping one occurrence of lines that recur in a corpus, exactly or with small changes.
 
 Lines are compared as words: letters and digits, A-Z in lower case, without punctuation.
-Equal lines meet first, as counts. Distinct ones get a SimHash fingerprint of their distinct
-words (with repeats, a language's commonest words would make its long lines alike); fingerprints within a few bits share a block of bits, which finds families of lines that may
+Equal lines meet first, as counts. Distinct ones get a SimHash fingerprint of their words, in which
+repeats weigh less and less (else a language's commonest words make its long lines alike); fingerprints within a few bits share a block of bits, which finds families of lines that may
 be alike. Inside a family the edit similarity of the texts decides.
 """
 
@@ -31,14 +31,17 @@ LINE_BREAK = 10
 COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64)[:, 0]
 
 
-def word_set_prints(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def line_prints(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A fingerprint for each line ``hashes[first:last]``, none of them empty: the bits set
-    in over half of the hashes of its distinct words."""
+    in over half of the hashes of its words, where only the 1st, 2nd, 4th, 8th, ...
+    occurrence of a word counts."""
     sizes = last - first
     line = np.repeat(np.arange(len(first), dtype=np.uint64), sizes)
     place = np.arange(len(line)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
     words = np.sort(line << np.uint64(32) | hashes[place] >> np.uint64(32))
-    words = words[np.concatenate([[True], words[1:] != words[:-1]])]
+    new = np.concatenate([[True], words[1:] != words[:-1]])
+    before = np.arange(len(words)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    words = words[before & before + 1 == 0]
     at = np.searchsorted(words, np.arange(len(first) + 1, dtype=np.uint64) << np.uint64(32))
     sizes = np.diff(at)
     # One-byte counters hold 255 words, so longer lines are counted in parts.
@@ -62,7 +65,7 @@ def _line_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         hashes = word_hashes(words)
         keys = span_hashes(hashes, first[long], last[long])
-        prints = word_set_prints(hashes, first[long], last[long])
+        prints = line_prints(hashes, first[long], last[long])
         text = np.searchsorted(at, line_at[long], "right") - 1
         line = np.searchsorted(breaks, line_at[long], "right") - np.searchsorted(breaks, at[text], "right")
         yield pa.RecordBatch.from_arrays(

@@ -17,6 +17,7 @@ from dockflow.llm import (
 from dockflow.llm.bk_trees import Forest
 from dockflow.llm.components import connected_groups
 from dockflow.llm.encoder import text_encoder, tokenizer_json
+from dockflow.llm.hashing import mix
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, at int, line string"
 
@@ -164,6 +165,18 @@ def test_long_chains_are_one_group(spark):
     assert Counter(r.root for r in connected_groups(links).collect()) == {0: 41, 90: 2}
 
 
+def test_line_fingerprints_damp_repeated_words():
+    rng = np.random.default_rng(1)
+    hashes = rng.integers(0, 1 << 63, 900, dtype=np.uint64) * np.uint64(2)
+    hashes[100:700] = hashes[rng.integers(0, 900, 600)]
+    first, last = np.array([0, 10, 300]), np.array([7, 300, 880])  # with words between lines, and over 255 words
+    for a, b, found in zip(first, last, line_dedup.line_prints(hashes, first, last).tolist()):
+        values, counts = np.unique(hashes[a:b] >> np.uint64(32), return_counts=True)
+        words = [w for w, n in zip(mix(values).tolist(), counts.tolist()) for _ in range(n.bit_length())]
+        bits = sum(1 << k for k in range(64) if 2 * sum(w >> k & 1 for w in words) > len(words))
+        assert found % (1 << 64) == bits
+
+
 def test_one_occurrence_of_like_lines_stays(spark, empty):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today " * 4
     rows = [(3, f"own words stand here in three\n{line}"), (1, f"{line.upper()}!\nshort one"), (2, f"short one\n{line.replace('lazy', 'hazy', 1)}"), (4, None), (5, "")]
