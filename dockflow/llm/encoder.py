@@ -51,12 +51,11 @@ class TextEncoder:
 
     The byte-level splitter never joins a word to what stands before its space or line
     break, so a text whose white space is all single characters is the concatenation of
-    its words' ids; any other text is encoded whole. Special tokens' strings are ordinary
-    text."""
+    its words' ids; any other text is encoded whole. A special token's string in a text
+    gets that token's id, as the library does by itself."""
 
     def __init__(self, spec: str, dtype: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.dtype = np.dtype(dtype)
         self.after_space = _Remembered(self)

@@ -32,7 +32,7 @@ def made_up_texts():
     near[50] = "changed"
     return [
         None, "", " \n\t ", "one", "A b, c!", base, base, " ".join(near), text(30) + "\n" + passage + "\n" + text(5), passage, text(12) + "  " + passage,
-        (text(9) + "\n") * 40, text(6000), "x" * 900, "<|endoftext|> it's\x1c 3rd\x85day", passage[:-1],
+        (text(9) + "\n") * 40, text(6000), "x" * 900, "<|endoftext|> it's\x1c 3rd\x85day", "an <|endoftext|>.\n<|endoftext|>end <|endoftext|>", passage[:-1],
     ]
 
 
@@ -70,7 +70,6 @@ def test_greedy_pieces_match_the_reference_algorithm(spark, docs, empty, texts):
 
 def ids_of(texts):
     tokenizer = Tokenizer.from_str(tokenizer_json())
-    tokenizer.encode_special_tokens = True
     return [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4") for t in texts]
 
 
