@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 #: Id appended to every document.
 END_ID = 0
 #: Words remembered by one Python process; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 300_000
 
 _UNEVEN_SPACE = re.compile(r"\s\s|^\s|\s\Z")
 _CLOSING = frozenset(".,;:!?")

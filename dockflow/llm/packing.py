@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from dockflow.llm.encoder import END_ID, id_type, text_encoder, vocabulary_size
-from dockflow.llm.hashing import mix
+from dockflow.llm.hashing import mix, pieces as slices
 from dockflow.llm.stages import kept
 
 #: Dimensions of the projection and bits for each; together at most 63.
@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, id_col: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, signs = text_encoder(tokenizer, dtype), token_signs(size_of_vocabulary)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             ids = [encoder(t.as_py()) for t in batch.column(1)]
             vectors = np.array([signs[np.frombuffer(x, dtype)].sum(axis=0) for x in ids], np.float32).reshape(-1, DIMENSIONS)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(curve_places(vectors)), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "place", "ids"])
@@ -112,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, id_col: st
             kinds = [pa.int64()] * 7 + [pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], [c.split()[0] for c in PIECES.split(", ")])
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             out: list[tuple] = []
             for doc, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.frombuffer(data.as_buffer(), dtype)
