@@ -219,6 +219,12 @@ def test_benchmark_passages_are_marked_and_cut(spark, docs, empty):
     ("<nav><a>Menu</a></nav><article><h1>Title &amp; more</h1><p><b>First\n part<br>of it<p>Second.</article><footer>foot</footer>", "Title & more\nFirst part of it\nSecond."),
     ("<article><p>Text</p><div class='ad-box'>Buy</div><aside>See also</aside><p>goes on</article><div id=comments><p>Nice!</div>", "Text\ngoes on"),
     ("<div><a>Home</a></div><div><a>News</a></div><div>" + "Long text. " * 30 + "</div><p>End.</p><script>if (a<b) {}</script>", ("Long text. " * 30).strip() + "\nEnd."),
+    ("<div class='content has-sidebar'><article><p>The text.</article><div class=sidebar>Other</div></div>", "The text."),
+    ("<article class='post comments-open'>The long text.</article><article>Other</article>", "The long text.\nOther"),
+    ("<form><div class=menu>Choose</div><div>" + "Long text. " * 30 + "</div></form>", ("Long text. " * 30).strip()),
+    ("<article><p class='promo'>Buy<p>First.<ul><li class=ad>Buy<li>Second.</ul><p>Third.</article>", "First.\nSecond.\nThird."),
+    ("<article><p>Short.</article><div id=comments><article>" + "Long answer. " * 90 + "</article></div>", "Short."),
+    ("<p>" + "Long text. " * 30 + "<ul class=ads>" + "<li>Buy" * 5 + "</ul><p>The end.", ("Long text. " * 30).strip() + "\nThe end."),
 ])
 def test_article_text_without_its_surroundings(html, text):
     assert main_text.main_text(html or "") == text
