@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from dockflow.llm.hashing import mix, pieces, run_hashes, smallest, split_words, text_data, window_starts, word_hashes
@@ -27,6 +28,8 @@ SLICE = 1 << 22
 COUNTED, COMPARED = 1 << 22, 1 << 20
 #: Text for which one group of windows is made; its candidates are compared in one task.
 GROUP_BYTES = 2 << 20
+#: Text that one portion of candidates comes from, about, and portions merged at a time.
+PORTION_BYTES, MERGED = 4 << 20, 1024
 #: Words whose hashes compete to be a window's anchor, which decides its group.
 ANCHOR_WORDS = 3
 
@@ -112,64 +115,115 @@ def repeated_cells(docs: DataFrame, size: int, width: int) -> list[np.ndarray]:
     return bits
 
 
-def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
-    """``(doc_id, at)``: first words of the windows of each document that a document with a
-    smaller id has too, in lists of which a document may have several.
+PACKED = "group long, part long, hashes binary, docs binary, at binary"
 
-    ``docs`` is ``(doc_id, text)``. Where windows are looked at together, only the first of
-    the documents that share one is asked about elsewhere; a passage in very many documents
-    therefore reaches its group a bounded number of times for each portion of the corpus."""
-    amount = text_bytes(docs)
-    width = min(LARGEST_ROW, max(1 << 10, 1 << (amount // 4).bit_length()))
-    groups = 1 + amount // GROUP_BYTES
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, size, width))
+
+def _later(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which of the windows, sorted by hash and document, a smaller document has too."""
+    new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
+    return doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
+
+
+def _apart(number: int) -> int:
+    """A group for repeats already told, which nothing else falls into."""
+    return -1 - int(mix(np.array([number], np.uint64))[0] >> np.uint64(2))
+
+
+def _packed_rows(group: np.ndarray, part: int, hashes: np.ndarray, doc: np.ndarray, at: np.ndarray, told: int) -> pa.RecordBatch:
+    """A row for each group of the windows that are first here, and one for the repeats,
+    without hashes, in the group ``told``. The windows are sorted by hash and document."""
+    later = _later(hashes, doc)
+    repeats = np.flatnonzero(later)
+    repeats = repeats[np.lexsort((at[repeats], doc[repeats]))]
+    first = np.flatnonzero(~later)
+    first = first[np.lexsort((at[first], doc[first], group[first]))]
+    cut = np.concatenate([np.flatnonzero(np.diff(group[first], prepend=-1)), [len(first)]])
+    parts = [first[a:b] for a, b in zip(cut[:-1], cut[1:])]
+    keys = group[first[cut[:-1]]].tolist()
+    values = [hashes[own].tobytes() for own in parts]
+    if len(repeats):
+        parts, keys, values = [*parts, repeats], [*keys, told], [*values, b""]
+    columns = [
+        pa.array(keys, pa.int64()), pa.array([part] * len(keys), pa.int64()), pa.array(values, pa.binary()),
+        pa.array([doc[own].tobytes() for own in parts], pa.binary()), pa.array([at[own].astype("<i4").tobytes() for own in parts], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["group", "part", "hashes", "docs", "at"])
+
+
+def _group_windows(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and first word of a group's windows, sorted by hash and document;
+    repeats already told have no hashes."""
+    columns = zip(*((part.column("hashes"), part.column("docs"), part.column("at")) for part in parts))
+    hashes, doc, at = (np.frombuffer(b"".join(x.as_py() for c in column for x in c), kind) for column, kind in zip(columns, ("<u8", "<i8", "<i4")))
+    if len(hashes):
+        order = np.lexsort((doc, hashes))
+        hashes, doc, at = hashes[order], doc[order], at[order]
+    return hashes, doc, at
+
+
+def packed_candidates(docs: DataFrame, size: int, width: int, groups: int, bits: list[np.ndarray]) -> DataFrame:
+    """The windows that may occur twice, packed by group. Of those looked at together, only
+    the first document's go to their group; the other ones' are known to be repeats."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def estimated() -> Iterator[tuple[np.ndarray, ...]]:
             for portion in _windows(batches, size):
-                for row, own in enumerate(bits.value):
+                for row, own in enumerate(shared.value):
                     cells = _cells(portion[0], row, width)
                     twice = own[cells >> 3] >> (cells & 7).astype(np.uint8) & 1 == 1
                     portion = tuple(x[twice] for x in portion)
                 yield portion
 
-        for portion in _gathered(estimated(), COMPARED):
+        for k, portion in enumerate(_gathered(estimated(), COMPARED)):
             order = np.lexsort((portion[2], portion[0]))
             hashes, anchors, doc, at = (x[order] for x in portion)
-            new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
-            known = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]  # repeats one seen here
-            group = (anchors % np.uint64(groups)).astype(np.int64)
-            order = np.lexsort((at, doc, known, group))
-            hashes, doc, at, known, group = hashes[order], doc[order], at[order], known[order], group[order]
-            cut = np.concatenate([np.flatnonzero(np.diff(group, prepend=-1)), [len(group)]])
-            parts = list(zip(cut[:-1], cut[1:]))
-            columns = [
-                pa.array(group[cut[:-1]]),
-                pa.array([hashes[a:b][~known[a:b]].tobytes() for a, b in parts], pa.binary()),
-                pa.array([np.concatenate([doc[a:b][~known[a:b]], doc[a:b][known[a:b]]]).tobytes() for a, b in parts], pa.binary()),
-                pa.array([np.concatenate([at[a:b][~known[a:b]], at[a:b][known[a:b]]]).astype("<i4").tobytes() for a, b in parts], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "hashes", "docs", "at"])
+            told = _apart(TaskContext.get().partitionId() << 32 | k)
+            yield _packed_rows((anchors % np.uint64(groups)).astype(np.int64), -1 - told, hashes, doc, at, told)
+
+    return docs.mapInArrow(candidates, PACKED)
+
+
+def merged_candidates(found: DataFrame, lanes: int) -> DataFrame:
+    """The same windows after comparing those of a group in ``lanes`` lots."""
+
+    def merge(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, lane = (k.as_py() for k in key)
+        if group < 0:
+            yield from parts
+            return
+        hashes, doc, at = _group_windows(parts)
+        yield _packed_rows(np.full(len(hashes), group), lane, hashes, doc, at, _apart(1 << 63 | group << 24 | lane))
+
+    return found.groupBy("group", F.pmod("part", F.lit(lanes)).alias("lane")).applyInArrow(merge, PACKED)
+
+
+def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
+    """``(doc_id, at)``: first words of the windows of each document that a document with a
+    smaller id has too, in lists of which a document may have several.
+
+    ``docs`` is ``(doc_id, text)``. A passage in very many documents reaches its group once
+    for each portion of the corpus, and where there are many portions, they are merged in
+    lots first; all its other places go past the groups."""
+    amount = text_bytes(docs)
+    width = min(LARGEST_ROW, max(1 << 10, 1 << (amount // 4).bit_length()))
+    found = packed_candidates(docs, size, width, 1 + amount // GROUP_BYTES, repeated_cells(docs, size, width))
+    lanes = 1 + amount // PORTION_BYTES
+    while lanes > MERGED:
+        lanes = -(-lanes // MERGED)
+        found = merged_candidates(found, lanes)
 
     def compare(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked, removed = [], []
-        for hashes, docs_, at in (row for part in parts for row in zip(*(part.column(c) for c in ("hashes", "docs", "at")))):
-            hashes, doc, at = np.frombuffer(hashes.as_py(), "<u8"), np.frombuffer(docs_.as_py(), "<i8"), np.frombuffer(at.as_py(), "<i4")
-            asked.append((hashes, doc[: len(hashes)], at[: len(hashes)]))
-            removed.append((doc[len(hashes) :], at[len(hashes) :]))
-        hashes, doc, at = map(np.concatenate, zip(*asked))
-        order = np.lexsort((doc, hashes))
-        hashes, doc, at = hashes[order], doc[order], at[order]
-        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
-        later = doc > doc[np.flatnonzero(new)][np.cumsum(new) - 1]
-        doc, at = map(np.concatenate, zip((doc[later], at[later]), *removed))
+        hashes, doc, at = _group_windows(parts)
+        if len(hashes):
+            later = _later(hashes, doc)
+            doc, at = doc[later], at[later]
         order = np.lexsort((at, doc))
         doc, at = doc[order], at[order]
         cut = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])[: len(doc)])
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([cut, [len(at)]]), pa.int32()), pa.array(at, pa.int32()))
         yield pa.RecordBatch.from_arrays([pa.array(doc[cut]), lists], ["doc_id", "at"])
 
-    found = docs.mapInArrow(candidates, "group long, hashes binary, docs binary, at binary")
     return found.groupBy("group").applyInArrow(compare, "doc_id long, at array<int>")
 
 

@@ -126,6 +126,18 @@ def test_earlier_passages_are_removed(docs, empty, texts):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_common_passage_is_compared_in_small_lots(spark, monkeypatch):
+    passage = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(i, f"own{i} {passage}") for i in range(600)], "doc_id long, text string").repartition(6).cache()
+    width = 1 << 16
+    found = substring_dedup.packed_candidates(docs, 13, width, 1, substring_dedup.repeated_cells(docs, 13, width))
+    sizes = lambda rows: rows.where("group >= 0").agg(F.sum(F.length("at")) / 4).first()[0]
+    assert sizes(found) == 6 * 48 and sizes(substring_dedup.merged_candidates(found, 2)) <= 2 * 48
+    monkeypatch.setattr(substring_dedup, "PORTION_BYTES", 1 << 14)
+    monkeypatch.setattr(substring_dedup, "MERGED", 3)
+    assert [r.n_removed for r in substring_dedup.remove_repeated_passages(docs).orderBy("doc_id").collect()] == [0] + [60] * 599
+
+
 def test_every_copy_of_a_long_string_is_removed(docs, empty, texts):
     data = [(t or "").encode() for t in texts]
     count = Counter(d[k : k + 100] for d in data for k in range(len(d) - 99))
