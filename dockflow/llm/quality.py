@@ -142,13 +142,19 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = vectors.groupBy("lang", "source").agg(F.count("*").alias("rows"))
     whole = sizes.groupBy("lang").agg(F.sum("rows").alias("in_lang"))
     level = F.when(F.col("rows") >= MIN_GROUP, 2).when(F.col("in_lang") >= MIN_GROUP, 1).otherwise(0)
-    groups = kept(
+    own_group = kept(
         sizes.join(whole, "lang").withColumn("level", level).select(
             "lang", "source", "level", F.when(F.col("level") > 0, F.col("lang")).otherwise("").alias("of_lang"), F.when(F.col("level") > 1, F.col("source")).otherwise("").alias("of_source")
         ), "quality_groups",
     )
-    rows = kept(vectors.join(groups, ["lang", "source"]).drop("lang", "source"), "quality_vectors")
-    distances = _with_distance(rows, covariance_estimates(rows)).groupBy("doc_id").agg(F.max("distance").alias("distance"))
+    # A whole language or corpus is described by all its documents, also those of sources
+    # that are measured by themselves.
+    part_of = own_group.select("lang", "source", F.explode(F.array(
+        *(F.struct(F.lit(k).alias("level"), (F.col("lang") if k > 0 else F.lit("")).alias("of_lang"), (F.col("source") if k > 1 else F.lit("")).alias("of_source")) for k in range(3))
+    )).alias("group")).select("lang", "source", "group.*").join(own_group.select(GROUP).distinct(), GROUP, "left_semi")
+    members = kept(vectors.join(part_of, ["lang", "source"]).select(*GROUP, *STATS), "quality_members")
+    rows = vectors.join(own_group, ["lang", "source"]).drop("lang", "source")
+    distances = _with_distance(rows, covariance_estimates(members)).groupBy("doc_id").agg(F.max("distance").alias("distance"))
     limit = chi_square_quantile(1 - TAIL, len(STATS))
     return judged.join(distances, "doc_id", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -252,3 +252,13 @@ def test_quality_rules_keep_the_bulk_and_reject_outliers(spark, empty):
     assert not got[300].base_failed and not got[300].kept
     assert got[301].base_failed and got[301].n_repeat_words == 90 and got[302].base_failed and got[302].n_words == 0 and not got[303].kept
     assert quality.judge_quality(empty).count() == 0
+
+
+def test_small_sources_are_measured_with_their_whole_language(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(4000)]
+    rows = [(i, " ".join(rng.choices(words, k=100)), "en", "web") for i in range(250)]
+    odd = " ".join(w + "###" for w in rows[0][1].split())
+    rows += [(300, odd, "en", "alone"), (301, rows[1][1], "en", "plain"), (302, odd, None, "web"), (303, rows[2][1], "xx", None)]
+    got = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [i for i, good in got.items() if not good] == [300, 302]
