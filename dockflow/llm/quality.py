@@ -26,8 +26,10 @@ TAIL = 1e-6
 #: and a language with fewer with the whole corpus.
 MIN_GROUP = 200
 #: Standard deviation added to each statistic, in its own unit: differences below it are
-#: no sign of quality even where the bulk does not vary at all.
-LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.03, "same_lines": 0.15, "repetition": 0.15}
+#: no sign of quality even where the bulk does not vary at all. The fixed rules leave values
+#: up to 0.5 of repetition and about 0.4 of same lines; the top of that range must be able to
+#: reject a document by itself.
+LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.03, "same_lines": 0.06, "repetition": 0.075}
 STATS = list(LEAST_SPREAD)
 GROUP = ["level", "of_lang", "of_source"]
 

@@ -262,3 +262,12 @@ def test_small_sources_are_measured_with_their_whole_language(spark):
     rows += [(300, odd, "en", "alone"), (301, rows[1][1], "en", "plain"), (302, odd, None, "web"), (303, rows[2][1], "xx", None)]
     got = {r.doc_id: r.kept for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert [i for i, good in got.items() if not good] == [300, 302]
+
+
+def test_repetition_alone_can_reject_a_document(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(4000)]
+    text = lambda n: " ".join(rng.sample(words, n))
+    rows = [(i, text(100), "en", "web") for i in range(250)] + [(300, f"{text(52)} {' '.join([text(16)] * 3)}", "en", "web")]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert not got[300].base_failed and [i for i, r in got.items() if not r.kept] == [300]
