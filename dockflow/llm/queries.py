@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from dockflow.llm import decontamination, line_dedup, main_text, packing, quality, simhash, substring_dedup, suffix_dedup, token_counts as counting, token_files as files
+from dockflow.llm import decontamination, license_scan, line_dedup, main_text, packing, quality, resampling, simhash, substring_dedup, suffix_dedup, token_counts as counting, token_files as files
 from dockflow.llm.encoder import tokenizer_json
 from dockflow.llm.stages import run_folder
 
@@ -71,3 +71,14 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without long byte strings that occur more than once."""
     left = suffix_dedup.remove_repeated_strings(_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble the benchmark's."""
+    drawn = resampling.draw_like(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Names and notices of licenses in every document."""
+    return license_scan.find_licenses(_table(spark, root, "documents"))
