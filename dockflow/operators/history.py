@@ -7,7 +7,8 @@ capture that opened the version.
 
 ``scd2_from_observations`` builds the whole history in one pass with windows per key;
 ``scd2_apply`` folds one incoming list into an existing history; ``scd2_extend`` folds many
-later captures at once and equals applying them one by one.
+later captures at once and equals applying them one by one; ``scd2_splice`` takes captures of
+any time, late ones too, and rebuilds only the keys they change.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.time import version_key
+from dockflow.session import shared_dir
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -167,6 +169,34 @@ def scd2_extend(
     return closed.unionByName(rebuilt)
 
 
+def scd2_splice(
+    history: DataFrame,
+    obs: DataFrame,
+    added: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    ts: str,
+) -> DataFrame:
+    """Fold ``added`` captures, taken at any time, into the ``history`` of all others.
+
+    ``obs`` holds every capture, the added ones included. A capture within a version that has
+    the same tracked values changes nothing. Only keys with another one are built anew from
+    all their captures; the versions of all other keys are carried over as they are."""
+    shared_dir(obs.sparkSession)
+    columns = [c for c in history.columns if c not in (VERSION_ID, VALID_FROM, VALID_TO)]
+    version, row = history.alias("version"), added.alias("row")
+    around = (
+        F.col(f"row.{key}").eqNullSafe(F.col(f"version.{key}"))
+        & (F.col(f"version.{VALID_FROM}") < F.col(f"row.{ts}"))
+        & (F.col(f"version.{VALID_TO}").isNull() | (F.col(f"row.{ts}") < F.col(f"version.{VALID_TO}")))
+        & _same(tracked, "row", "version")
+    )
+    changed = row.join(version, around, "left_anti").select(F.col(key).alias("_key")).distinct().checkpoint()
+    own = obs.join(changed, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    rest = history.join(changed, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    return rest.unionByName(scd2_from_observations(own, key, tracked, ts, columns))
+
+
 def backdate_first_version(
     history: DataFrame, key: str, effective: str = "valid_from_effective", since: str = "1900-01-01 00:00:00"
 ) -> DataFrame:

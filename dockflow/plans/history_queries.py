@@ -76,7 +76,7 @@ SNAPSHOT_FACT_SQL = f"""WITH {_VERSIONED_READINGS_CTE},
 fact AS (
   SELECT station_id, ingested_at, num_bikes_available, num_docks_available,
          num_bikes_available - lag(num_bikes_available) OVER (
-           PARTITION BY station_id ORDER BY ingested_at, CAST(load_id AS VARCHAR),
+           PARTITION BY station_id ORDER BY ingested_at,
            num_bikes_available NULLS FIRST, num_docks_available NULLS FIRST) AS variation,
          version_id AS station_version_id,
          CASE WHEN date_trunc('hour', ingested_at) BETWEEN TIMESTAMPTZ '2026-07-01 00:00:00+00'

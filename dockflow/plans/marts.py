@@ -29,8 +29,8 @@ CALENDAR_LAST = "2026-12-31 23:00:00"
 # Columns whose change opens a new station version.
 TRACKED = ["name", "capacity"]
 STATION_COLUMNS = ["station_id", "station_code", "name", "lat", "lon", "capacity", "rental_methods"]
-# Order of readings of one station; the last three only make ties deterministic.
-READING_ORDER = ["ingested_at", "load_id", "num_bikes_available", "num_docks_available"]
+# Order of readings of one station; the last two only make ties deterministic.
+READING_ORDER = ["ingested_at", "num_bikes_available", "num_docks_available"]
 
 
 def first_forecast_per_hour(weather: DataFrame) -> DataFrame:

@@ -136,8 +136,7 @@ SELECT station_id, date_trunc('hour', ingested_at) AS snapshot_hour, ingested_at
        num_docks_available, lag(num_bikes_available) OVER w AS previous_bikes,
        num_bikes_available - lag(num_bikes_available) OVER w AS variation
 FROM station_status
-WINDOW w AS (PARTITION BY station_id ORDER BY ingested_at, CAST(load_id AS VARCHAR),
-             num_bikes_available NULLS FIRST, num_docks_available NULLS FIRST)
+WINDOW w AS (PARTITION BY station_id ORDER BY ingested_at, num_bikes_available NULLS FIRST, num_docks_available NULLS FIRST)
 """
 
 

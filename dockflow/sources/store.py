@@ -22,26 +22,27 @@ from dockflow.session import new_run_dir
 DAY = "day"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """``path`` as its file system names it, and that file system."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm_path, fs = _fs(spark, path)
+    jvm_path, fs = file_system(spark, path)
     return bool(fs.exists(jvm_path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, as tables of several part files are."""
-    jvm_path, fs = _fs(spark, path)
+    jvm_path, fs = file_system(spark, path)
     return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
 
 
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` that hold a committed write (``_SUCCESS``)."""
-    jvm_path, fs = _fs(spark, path)
+    jvm_path, fs = file_system(spark, path)
     if not fs.exists(jvm_path):
         return []
     names = []
