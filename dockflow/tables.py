@@ -1,12 +1,13 @@
 """Named raw tables in a folder of Parquet files (``<root>/<name>.parquet``).
 
-The raw layer has four loaded tables and the archive of landed documents:
+The raw layer has four loaded tables and the landed documents:
 
 * ``station_status`` - one row per station per capture run, appended, never deduplicated;
 * ``station_lists`` - station lists as captured, the input of the type-2 history;
 * ``station_information`` - the current station list, replaced on every load;
 * ``weather`` - hourly forecasts, appended per fetch, so one hour is forecast many times;
-* ``landed_payloads`` - the JSON documents as landed, one row per file.
+* ``landed_payloads`` - the JSON documents as landed, one row per file;
+* ``landed_archive`` - older documents, moved out of the landing area.
 """
 
 from __future__ import annotations
@@ -73,3 +74,6 @@ class Tables:
 
     def payloads(self) -> DataFrame:
         return self.read("landed_payloads", PAYLOAD_COLUMNS)
+
+    def archive(self) -> DataFrame:
+        return self.read("landed_archive", PAYLOAD_COLUMNS)

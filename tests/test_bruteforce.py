@@ -39,10 +39,10 @@ def stamp(path):
     return dt.datetime.strptime(text, "%Y%m%dT%H%M%S.%f")
 
 
-def documents(root, feed):
+def documents(root, feed, name="landed_payloads"):
     """One document per path (earliest landed), as (path, parsed-or-None, body)."""
     best = {}
-    for r in table(root, "landed_payloads"):
+    for r in table(root, name):
         if r["feed"] != feed:
             continue
         if r["path"] not in best or r["landed_at"] < best[r["path"]]["landed_at"]:
