@@ -57,7 +57,7 @@ ONE_CURRENT_VERSION_SQL = f"""WITH {_HISTORY_CTE}
 SELECT station_id, count(*) AS open_versions FROM dimension WHERE valid_to IS NULL
 GROUP BY station_id HAVING count(*) > 1"""
 
-_VERSIONED_READINGS_CTE = f"""{_HISTORY_CTE},
+VERSIONED_READINGS_CTE = f"""{_HISTORY_CTE},
 versioned AS (
   SELECT s.*, d.version_id, d.capacity
   FROM station_status s LEFT JOIN dimension d
@@ -65,14 +65,14 @@ versioned AS (
    AND (d.valid_to IS NULL OR s.ingested_at < d.valid_to))
 """
 
-POINT_IN_TIME_VERSIONS_SQL = f"""WITH {_VERSIONED_READINGS_CTE}
+POINT_IN_TIME_VERSIONS_SQL = f"""WITH {VERSIONED_READINGS_CTE}
 SELECT station_id, ingested_at, load_id, num_bikes_available, version_id, capacity FROM versioned"""
 
-CAPACITY_AT_READING_CHECK_SQL = f"""WITH {_VERSIONED_READINGS_CTE}
+CAPACITY_AT_READING_CHECK_SQL = f"""WITH {VERSIONED_READINGS_CTE}
 SELECT station_id, ingested_at, num_bikes_available, capacity FROM versioned
 WHERE capacity IS NOT NULL AND (num_bikes_available < 0 OR num_bikes_available > capacity)"""
 
-SNAPSHOT_FACT_SQL = f"""WITH {_VERSIONED_READINGS_CTE},
+SNAPSHOT_FACT_SQL = f"""WITH {VERSIONED_READINGS_CTE},
 fact AS (
   SELECT station_id, ingested_at, num_bikes_available, num_docks_available,
          num_bikes_available - lag(num_bikes_available) OVER (
