@@ -37,6 +37,7 @@ LABELS = frozenset(
     "disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related respond search share sharing sidebar "
     "social sponsored subscribe subscription toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(["article", "main"])
 
@@ -108,6 +109,8 @@ class PageLines(HTMLParser):
             return 3
         if tag in OUTSIDE or tag == "header" and not self._in_article():
             return 1 if tag in ("form", "header") else 2
+        if tag in HEADINGS and self._in_article():
+            return 0  # named after what it says, such as "search"
         said = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         if not said or tag in ("body", "html") or LABELS.isdisjoint(re.split(r"[^a-z]+", said)):
             return 0
@@ -122,6 +125,10 @@ class PageLines(HTMLParser):
         around = BLOCKS | CELLS if tag not in BLOCKS and tag not in UNREAD else AROUND_PARAGRAPHS if tag == "p" else ARTICLE | CELLS
         self._end(frozenset([tag]), frozenset() if tag in ARTICLE or tag in TABLE else TABLE if tag in ENDED_BY else around)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![`` begins a comment that ends at the next ``>``, as browsers read it."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         self.parts.append((data, self.open["a"] > 0, self._in_article(), self.hider))
 

@@ -228,6 +228,7 @@ def test_benchmark_passages_are_marked_and_cut(spark, docs, empty):
 
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>", ""),
+    ("<article><![foo[x]]><h2 id='search'>Search</h2><![if !IE]><p>Text<![endif]> here</article><![", "Search\nText here"),
     ("<nav><a>Menu</a></nav><article><h1>Title &amp; more</h1><p><b>First\n part<br>of it<p>Second.</article><footer>foot</footer>", "Title & more\nFirst part of it\nSecond."),
     ("<article><p>Text</p><div class='ad-box'>Buy</div><aside>See also</aside><p>goes on</article><div id=comments><p>Nice!</div>", "Text\ngoes on"),
     ("<div><a>Home</a></div><div><a>News</a></div><div>" + "Long text. " * 30 + "</div><p>End.</p><script>if (a<b) {}</script>", ("Long text. " * 30).strip() + "\nEnd."),
