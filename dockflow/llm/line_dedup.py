@@ -1,9 +1,11 @@
 """Keeping one occurrence of lines that recur in a corpus, exactly or with small changes.
 
 Lines are compared as words: letters and digits, A-Z in lower case, without punctuation.
-Equal lines meet first, as counts. Distinct ones get a SimHash fingerprint of their words, in which
-repeats weigh less and less (else a language's commonest words make its long lines alike); fingerprints within a few bits share a block of bits, which finds families of lines that may
-be alike. Inside a family the edit similarity of the texts decides.
+Equal lines meet first, as counts. Distinct lines of some words are cut into two to four parts, each
+with a SimHash fingerprint. By the pigeonhole principle, a line with fewer changed words than
+parts keeps one part as it was, so lines that share the fingerprint of a part are compared:
+they are alike if few enough characters need editing. All lines connected by such links
+count as one, and its first occurrence stays.
 """
 
 from __future__ import annotations
@@ -14,16 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from dockflow.llm.bk_trees import Forest, joined
 from dockflow.llm.components import connected_groups
 from dockflow.llm.hashing import ALPHANUMERIC, LOWER, mix, pieces, span_hashes, split_words, text_data, word_hashes
-from dockflow.llm.simhash import near_links
 from dockflow.llm.stages import kept
 
-#: Shorter lines (headings, answers) recur without being copies and always stay.
+#: Lines of fewer words are only compared as a whole.
 MIN_WORDS = 5
-#: Largest distance of fingerprints, and smallest edit similarity of two copies of a line.
-DISTANCE, SIMILARITY = 3, 0.8
+#: Words for each part of a line, and the fewest and most parts.
+PART_WORDS, FEWEST_PARTS, MOST_PARTS = 5, 2, 4
+#: Smallest edit similarity of two copies of a line.
+SIMILARITY = 0.8
+#: Where more lines share a part, only those of about the same length are compared.
+COMMON_PART = 1000
 
 LINE_BREAK = 10
 
@@ -52,25 +56,47 @@ def line_prints(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.n
     return np.packbits(2 * counts > sizes[:, None], axis=1, bitorder="little").view("<i8")[:, 0]
 
 
-def _line_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and fingerprint of every line of at least ``MIN_WORDS`` words."""
+def line_parts(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``MOST_PARTS`` parts, the lines ``hashes[first:last]`` that have it, and a key
+    of its fingerprint and place. Parts are counted from the nearer end of the line, so most
+    survive an added or missing word elsewhere."""
+    sizes = last - first
+    parts = np.clip(sizes // PART_WORDS, FEWEST_PARTS, MOST_PARTS)
+    words = np.maximum(sizes // parts, (MIN_WORDS + 1) // 2)
+    out = []
+    for k in range(MOST_PARTS):
+        own = np.flatnonzero((parts > k) & (sizes >= MIN_WORDS))
+        n, size = parts[own], words[own]
+        start = np.where(2 * k < n, first[own] + k * size, last[own] - (n - k) * size)
+        prints = line_prints(hashes, start, start + size) if len(own) else np.empty(0, np.int64)
+        place = ((size * (MOST_PARTS + 1) + n) * MOST_PARTS + k).astype(np.uint64)
+        out.append((own, mix(prints.view(np.uint64) ^ mix(place)).view(np.int64)))
+    return out
+
+
+PART_COLUMNS = [f"part{k}" for k in range(MOST_PARTS)]
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash, place and parts of every line that has a word."""
     for batch in (p for b in batches for p in pieces(b, 1)):
         data, at = text_data(batch.column(1))
         breaks = np.flatnonzero(data == LINE_BREAK) + 1
         line_at = np.sort(np.concatenate([at, breaks]))  # an empty text is an empty line
         words = split_words(LOWER[data], line_at, ALPHANUMERIC)
         first, last = words.first[:-1], words.first[1:]
-        long = np.flatnonzero(last - first >= MIN_WORDS)
-        if not len(long):
+        some = np.flatnonzero(last > first)
+        if not len(some):
             continue
         hashes = word_hashes(words)
-        keys = span_hashes(hashes, first[long], last[long])
-        prints = line_prints(hashes, first[long], last[long])
-        text = np.searchsorted(at, line_at[long], "right") - 1
-        line = np.searchsorted(breaks, line_at[long], "right") - np.searchsorted(breaks, at[text], "right")
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(prints), batch.column(0).take(pa.array(text)), pa.array(line.astype(np.int32))], ["line", "fingerprint", "doc_id", "at"]
-        )
+        text = np.searchsorted(at, line_at[some], "right") - 1
+        line = np.searchsorted(breaks, line_at[some], "right") - np.searchsorted(breaks, at[text], "right")
+        columns = [pa.array(span_hashes(hashes, first[some], last[some]).view(np.int64)), batch.column(0).take(pa.array(text)), pa.array(line.astype(np.int32))]
+        for own, keys in line_parts(hashes, first[some], last[some]):
+            values, none = np.zeros(len(some), np.int64), np.ones(len(some), bool)
+            values[own], none[own] = keys, False
+            columns.append(pa.array(values, mask=none))
+        yield pa.RecordBatch.from_arrays(columns, ["line", "doc_id", "at", *PART_COLUMNS])
 
 
 def normal(line: bytes) -> str:
@@ -138,63 +164,91 @@ def alike(a: str, b: str, least: float = SIMILARITY) -> bool:
     return _edits_at_most(a, b, allowed) <= allowed or edit_distance(a, b) <= allowed
 
 
-def _verified(prints: np.ndarray, texts: list[str]) -> np.ndarray:
-    """Groups of lines linked by edit similarity: for each line, the group's lowest."""
-    label = np.arange(len(texts))
-    for a, b in Forest(prints, np.zeros(len(prints), np.int64)).pairs(DISTANCE):
-        while len(a := a[apart := label[a] != label[b]]):
-            b = b[apart]
-            one = np.unique(a, return_index=True)[1]  # a pair for each line, until all are told
-            good = one[np.fromiter((alike(texts[x], texts[y]) for x, y in zip(a[one], b[one])), bool, len(one))]
-            label = joined(label, a[good], b[good])
-            a, b = np.delete(a, one), np.delete(b, one)
-    return label
-
-
-def _families(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(list(parts)).sort_by([("doc_id", "ascending"), ("at", "ascending")])
-    label = _verified(rows["fingerprint"].to_numpy().view(np.uint64), rows["text"].to_pylist())
-    keep = rows.take(pa.array(label))
-    yield pa.RecordBatch.from_arrays([rows["line"].combine_chunks(), keep["doc_id"].combine_chunks(), keep["at"].combine_chunks()], ["line", "keep_doc", "keep_at"])
+def alike_links(texts: list[str]) -> list[tuple[int, int]]:
+    """Links that connect all texts that are alike, directly or through others.
+
+    Texts are compared one after another with all they are not connected to yet. The largest
+    group needs no comparisons within itself, so many copies of one line cost one pass."""
+    label, lengths = np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts))
+    waiting, links = np.ones(len(texts), bool), []
+    while True:
+        largest = np.bincount(label).argmax()
+        left = np.flatnonzero(waiting & (label != largest))
+        if not len(left):
+            return links
+        own = left[0]
+        waiting[own] = False
+        near = np.minimum(lengths, lengths[own]) >= SIMILARITY * np.maximum(lengths, lengths[own]) - 1
+        for other in np.flatnonzero(near & (label != label[own])).tolist():
+            if label[other] != label[own] and alike(texts[own], texts[other]):
+                links.append((int(own), other))
+                label[label == label[other]] = label[own]
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between lines that share a part and are alike; rows come sorted by part."""
+    lines: list[int] = []
+    texts: list[str] = []
+    part, found = None, []
+    for batch in batches:
+        for key, line, text in zip(*(c.to_pylist() for c in batch.columns)):
+            if key != part:
+                found += [(lines[a], lines[b]) for a, b in alike_links(texts)] if len(lines) > 1 else []
+                part, lines, texts = key, [], []
+            lines.append(line)
+            texts.append(text)
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["a", "b"])
+            found = []
+    if len(lines) > 1 and (last := [(lines[a], lines[b]) for a, b in alike_links(texts)]):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*last)], ["a", "b"])
 
 
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of chosen lines, from (text, array of (line, fingerprint, root, doc_id, at))."""
-    for batch in batches:
-        rows = []
+    """The words of chosen lines, from (text, array of (line, at))."""
+    for batch in (p for b in batches for p in pieces(b, 0)):
+        rows: list[tuple[int, str]] = []
         for text, chosen in zip(batch.column(0), batch.column(1).to_pylist()):
             lines = text.as_py().split(b"\n")
-            rows += [{**own, "text": " ".join(normal(lines[own["at"]]).split())} for own in chosen]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([("root", pa.int64()), ("line", pa.int64()), ("fingerprint", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int32()), ("text", pa.string())]))
+            rows += [(own["line"], " ".join(normal(lines[own["at"]]).split())) for own in chosen]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["line", "text"])
+
+
+def like_lines(own: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``(node, root)`` for all distinct lines connected with others that are alike."""
+    parts = distinct.select("line", "first", F.explode(F.array(*PART_COLUMNS)).alias("part")).where("part is not null")
+    shared = parts.groupBy("part").agg(F.count("*").alias("lines")).where("lines > 1")
+    near = kept(parts.join(shared, "part"), "line_parts")
+    chosen = near.select("line", "first").distinct().groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "first.at")).alias("chosen"))
+    texts = own.join(chosen, "doc_id").select("text", "chosen").mapInArrow(_line_texts, "line long, text string")
+    # Alike lines differ in length by a fifth at most: they share one of two classes.
+    size = F.floor(F.log(F.greatest(F.length("text"), F.lit(1))) / F.log(F.lit(1 / SIMILARITY)) + 1e-9)
+    classes = F.when(F.col("lines") > COMMON_PART, F.array(size, size + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    met = near.select("line", "part", "lines").join(texts, "line").select("part", F.explode(classes).alias("size"), "line", "text")
+    met = met.select(F.xxhash64("part", "size").alias("part"), "line", "text")
+    return connected_groups(met.repartition("part").sortWithinPartitions("part").mapInArrow(_links, "a long, b long"))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` and ``kept_text`` of every document.
 
     Of each connected group of like lines, the occurrence in the document with the smallest
-    id, and there the first, stays. Lines of fewer than ``MIN_WORDS`` words always stay. NULL
-    texts have no lines and give an empty text. Document ids must be unique for a line's
-    place to be one place; rows that repeat an id lose and keep the same lines.
+    id, and there the first, stays. Lines without a letter or digit always stay; those of
+    fewer than ``MIN_WORDS`` words go only as exact copies. NULL texts have no lines and give an
+    empty text. Document ids must be unique for a line's place to be one place; rows that
+    repeat an id lose and keep the same lines.
 
-    A family's distinct spellings are compared in one task; equal lines were merged before,
-    however many there are."""
+    Equal lines are merged before any comparison, however many there are. The distinct
+    lines of about one length that share a part are compared in one task."""
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    found = kept(own.mapInArrow(_line_prints, "line long, fingerprint long, doc_id long, at int"), "lines")
-    distinct = kept(found.groupBy("line", "fingerprint").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")), "distinct_lines")
-
-    # Families: lines whose fingerprints are connected, or equal.
-    near = connected_groups(near_links(distinct, DISTANCE)).withColumnRenamed("node", "fingerprint")
-    equal = distinct.groupBy("fingerprint").agg(F.count("*").alias("lines")).where("lines > 1").select("fingerprint")
-    family = distinct.join(near.join(equal, "fingerprint", "full").select("fingerprint", F.coalesce("root", "fingerprint").alias("root")), "fingerprint")
-    chosen = family.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "fingerprint", "root", F.col("first.doc_id"), F.col("first.at"))).alias("chosen"))
-    told = own.join(chosen, "doc_id").select("text", "chosen").mapInArrow(_line_texts, "root long, line long, fingerprint long, doc_id long, at int, text string")
-    merged = told.groupBy("root").applyInArrow(_families, "line long, keep_doc long, keep_at int")
-
-    keeper = distinct.join(merged, "line", "left").select(
-        "line", F.coalesce("keep_doc", "first.doc_id").alias("keep_doc"), F.coalesce("keep_at", "first.at").alias("keep_at"),
-        ((F.col("n") > 1) | (F.col("keep_doc") != F.col("first.doc_id")) | (F.col("keep_at") != F.col("first.at"))).alias("repeated"),
-    ).where("repeated")
-    gone = found.join(keeper, "line").where("doc_id != keep_doc or at != keep_at").groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
+    found = kept(own.mapInArrow(_lines, "line long, doc_id long, at int, " + ", ".join(f"{c} long" for c in PART_COLUMNS)), "lines")
+    first = F.min(F.struct("doc_id", "at")).alias("first")
+    distinct = kept(found.groupBy("line").agg(first, F.count("*").alias("n"), *(F.max(c).alias(c) for c in PART_COLUMNS)), "distinct_lines")
+    grouped = distinct.select("line", "first", "n").join(like_lines(own, distinct).select(F.col("node").alias("line"), "root"), "line", "left")
+    keep = grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("keep"))
+    keeper = grouped.where("root is not null or n > 1").join(keep, "root", "left").select("line", F.coalesce("keep", "first").alias("keep"))
+
+    gone = found.select("line", "doc_id", "at").join(keeper, "line").where("doc_id != keep.doc_id or at != keep.at").groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
     lines = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
     return (
         own.join(gone, "doc_id", "left").withColumn("_lines", lines).withColumn("gone", F.coalesce("gone", F.array().cast("array<int>")))

@@ -192,8 +192,8 @@ def test_one_occurrence_of_like_lines_stays(spark, empty):
     line = "the quick brown fox jumps over the lazy dog near the old river bank today " * 4
     rows = [(3, f"own words stand here in three\n{line}"), (1, f"{line.upper()}!\nshort one"), (2, f"short one\n{line.replace('lazy', 'hazy', 1)}"), (4, None), (5, "")]
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r.n_removed for i, r in got.items()} == {1: 0, 2: 1, 3: 1, 4: 0, 5: 0}
-    assert got[2].kept_text == "short one" and got[3].kept_text == "own words stand here in three"
+    assert {i: r.n_removed for i, r in got.items()} == {1: 0, 2: 2, 3: 1, 4: 0, 5: 0}
+    assert got[2].kept_text == "" and got[3].kept_text == "own words stand here in three"
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
