@@ -52,7 +52,15 @@ def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
 def token_signs(size: int) -> np.ndarray:
     """For each token id, one of -1 and 1 in each dimension, from a hash of the id."""
     h = mix(np.arange(size, dtype=np.uint64))
-    return np.stack([(h >> np.uint64(d) & np.uint64(1)).astype(np.float32) * 2 - 1 for d in range(DIMENSIONS)], axis=1)
+    return np.stack([(h >> np.uint64(d) & np.uint64(1)).astype(np.int32) * 2 - 1 for d in range(DIMENSIONS)], axis=1)
+
+
+def projected(ids: list[bytes], dtype: str, signs: np.ndarray) -> np.ndarray:
+    """The sum of the signs of each document's packed ids, for a batch of documents at once."""
+    ends = np.cumsum([0, *map(len, ids)]) // np.dtype(dtype).itemsize
+    total = np.zeros((ends[-1] + 1, DIMENSIONS), np.int32)
+    np.cumsum(signs[np.frombuffer(b"".join(ids), dtype)], axis=0, out=total[1:])
+    return np.diff(total[ends], axis=0).astype(np.float32)
 
 
 def curve_places(vectors: np.ndarray) -> np.ndarray:
@@ -85,8 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, id_col: st
         encoder, signs = text_encoder(tokenizer, dtype), token_signs(size_of_vocabulary)
         for batch in (part for whole in batches for part in slices(whole, 1)):
             ids = [encoder(t.as_py()) for t in batch.column(1)]
-            vectors = np.array([signs[np.frombuffer(x, dtype)].sum(axis=0) for x in ids], np.float32).reshape(-1, DIMENSIONS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(curve_places(vectors)), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "place", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(curve_places(projected(ids, dtype, signs))), pa.array([x + end for x in ids], pa.binary())], ["doc_id", "place", "ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
