@@ -19,12 +19,12 @@ from dockflow.llm.stages import kept
 
 
 def _with_text(docs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
-    """The documents with another text; those without a word left go."""
-    new = texts.select("doc_id", F.col(column).alias("_text"))
-    return (
-        docs.join(new, "doc_id").where(F.col("_text").rlike("[^ \\t-\\r]"))
-        .withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("long")).select(docs.columns)
-    )
+    """The documents with another text; those without a word left go. Rows that share an id
+    are one document and get one text."""
+    new = texts.select("doc_id", F.col(column).alias("text")).dropDuplicates(["doc_id"]).alias("new")
+    joined = docs.alias("old").join(new, F.col("old.doc_id") == F.col("new.doc_id")).where(F.col("new.text").rlike("[^ \\t-\\r]"))
+    changed = {"text": F.col("new.text"), "n_chars": F.length("new.text").cast("long")}
+    return joined.select(*(changed.get(c, F.col(f"old.`{c}`")).alias(c) for c in docs.columns))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
