@@ -106,12 +106,14 @@ def ensure_newer(history: DataFrame, at, applied=None) -> None:
     """Refuse a list captured no later than the history's latest change, or than the last
     list ``applied`` to it even if that changed nothing: applying it would rewrite the past
     (one small aggregate)."""
-    newest = history.agg(
-        F.max(F.greatest(VALID_FROM, F.coalesce(VALID_TO, VALID_FROM))).alias("m")
-    ).first()["m"]
-    newest = max((t for t in (newest, applied) if t is not None), default=None)
-    if newest is not None and at <= newest:
-        raise ValueError(f"incoming list captured at {at} is not newer than the history ({newest})")
+    # Compared in Spark: a capture time turned into a Python datetime loses the hour that the
+    # driver's local clock repeats.
+    instant = [t if isinstance(t, Column) else F.lit(t).cast("timestamp") for t in (at, applied)]
+    changed = F.max(F.greatest(VALID_FROM, F.coalesce(VALID_TO, VALID_FROM)))
+    newest = history.agg(changed.alias("m")).select(F.greatest("m", instant[1]).alias("m"), instant[0].alias("at"))
+    row = newest.select((F.col("at") <= F.col("m")).alias("late"), *(F.col(c).cast("string") for c in ("at", "m"))).first()
+    if row["late"]:
+        raise ValueError(f"incoming list captured at {row['at']} is not newer than the history ({row['m']})")
 
 
 def scd2_apply(

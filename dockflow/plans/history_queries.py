@@ -3,7 +3,7 @@ Each takes ``(spark, root)`` and reads the raw tables of ``root``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import history as h
@@ -120,8 +120,10 @@ def current_station_versions(spark: SparkSession, root: str) -> DataFrame:
     return h.current_versions(scd2_from_captures(spark, root))
 
 
-def _latest_capture(lists: DataFrame):
-    return lists.agg(F.max("captured_at").alias("t")).first()["t"]
+def _latest_capture(lists: DataFrame) -> Column:
+    """The greatest capture time, as a literal that no local clock has touched."""
+    latest = lists.agg(F.unix_micros(F.max("captured_at")).alias("t")).first()["t"]
+    return F.timestamp_micros(F.lit(latest).cast("long"))
 
 
 # The moment the station list is reconstructed at.
@@ -148,8 +150,8 @@ def detect_station_changes(spark: SparkSession, root: str) -> DataFrame:
     against the open versions built from all earlier captures."""
     lists = Tables(spark, root).lists()
     latest = _latest_capture(lists)
-    earlier = lists.where(F.col("captured_at") < F.lit(latest))
-    incoming = h.one_row_per_capture(lists.where(F.col("captured_at") == F.lit(latest)), "station_id", "captured_at")
+    earlier = lists.where(F.col("captured_at") < latest)
+    incoming = h.one_row_per_capture(lists.where(F.col("captured_at") == latest), "station_id", "captured_at")
     current = h.current_versions(marts.station_history(earlier))
     return h.detect_changes(current, incoming, "station_id", marts.TRACKED).select("station_id", "change")
 
@@ -163,11 +165,11 @@ def scd2_apply(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     lists = Tables(spark, root).lists()
     latest = _latest_capture(lists)
     table = VersionedTable(spark, f"{out_dir or new_run_dir(spark, 'scd2_apply')}/station_history")
-    earlier = lists.where(F.col("captured_at") < F.lit(latest))
+    earlier = lists.where(F.col("captured_at") < latest)
     table.write(marts.station_history(earlier))
     history = table.read()
     h.ensure_newer(history, latest, _latest_capture(earlier))
-    incoming = lists.where(F.col("captured_at") == F.lit(latest)).drop("captured_at")
+    incoming = lists.where(F.col("captured_at") == latest).drop("captured_at")
     table.write(h.scd2_apply(history, incoming, "station_id", marts.TRACKED, latest))
     return table.read()
 

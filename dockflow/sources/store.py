@@ -1,5 +1,5 @@
-"""Published tables on Parquet: append, replace, day-partitioned writes, keyed merges,
-retention and versioned tables.
+"""Published tables on Parquet: append, replace, day-partitioned writes, keyed merges
+and versioned tables.
 
 Parquet has no ``MERGE``, and overwriting a path that the same plan reads deletes the
 input first. Tables that are rewritten from themselves (history, keyed status) are
@@ -103,7 +103,7 @@ def published_by_day(df: DataFrame, name: str) -> DataFrame:
     read from there without the day column."""
     path = new_run_dir(df.sparkSession, name)
     write_by_day(df, path)
-    return df.sparkSession.read.parquet(path).drop(DAY)
+    return df.sparkSession.read.schema(df.schema).parquet(path).drop(DAY)
 
 
 def read_days(
@@ -119,12 +119,6 @@ def read_days(
     return df.where(F.col(DAY).between(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).select(*columns)
 
 
-def retain(df: DataFrame, ts: str, as_of: str, days: int) -> DataFrame:
-    """Rows with ``ts`` at or after ``as_of`` minus ``days`` days."""
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.make_interval(days=F.lit(days))
-    return df.where(F.col(ts) >= cutoff)
-
-
 class VersionedTable:
     """A table kept as numbered versions under ``path`` (``version=N``).
 
@@ -156,13 +150,6 @@ class VersionedTable:
         writer.parquet(f"{self.path}/version={v}")
         return v
 
-    def retain(self, ts: str, as_of: str, days: int, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Expire rows older than ``days`` before ``as_of``: the kept rows become the next
-        version, so the current table no longer holds expired rows."""
-        kept = retain(self.read(), ts, as_of, days)
-        self.write(kept, partition_by)
-        return self.read()
-
 
 def load_order(load_id) -> Column:
     """A load id (epoch seconds with up to six decimals, as text) as a whole number of
