@@ -3,8 +3,11 @@
 Every string of ``SIZE`` bytes has an anchor: the place of the smallest hash among its short
 substrings, which depends on nothing but the string. Neighbouring strings share anchors, so a
 text falls into spans, each holding the strings of one anchor. Equal strings lie in spans
-with equal anchors. Spans that recur whole are counted; those that share an anchor but not
-all their text go to the same shard, where a suffix array finds the strings they share.
+with equal anchors. Spans that recur whole are counted. Those that share an anchor but not
+all their text go to shards of bounded size: each sorts the suffixes of its spans and finds
+the strings that follow one another in that order. An anchor with more spans than a shard
+holds has several shards; these exchange sorted hashes of their distinct strings, and a
+binary search finds those that more than one of them holds.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ from dockflow.llm.stages import kept
 SIZE = 400
 #: Bytes of the substrings that compete to be anchors.
 ANCHOR = 32
-#: Low bits that tell places apart among equal hashes; a text may have so many bytes.
-PLACE_BITS = 30
-#: Contested spans in one suffix array, on average.
+#: Low bits that tell places apart among equal hashes; no value in Spark has more bytes.
+PLACE_BITS = 31
+#: Contested spans in one suffix array, on average; an anchor with more is split.
 SHARD_SPANS = 2048
+#: Places whose common prefixes are measured at a time.
+LANES = 4096
 
 
 def anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,78 +71,183 @@ def _spans(size: int):
     return cut
 
 
-def shared_strings(data: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Places whose ``size`` bytes also stand at another place. ``ends`` is, for each place,
-    where its text ends.
+def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All places, ordered by the text from there to its end; equal ones by place. ``ends``
+    is, for each place, where its text ends.
 
     Larsson and Sadakane's refinement: places are ranked by their first bytes, and only
-    groups of equal rank are ranked again by twice as many, until ``size`` bytes count."""
-    places = np.arange(len(data))
-    rank = np.zeros(len(data), np.int64)
-    depth, width = 0, min(4, size)
-    live = places[places + width <= ends]
-    key = sum((data[live + k].astype(np.int64) << 8 * (width - 1 - k) for k in range(width)), np.zeros(len(live), np.int64))
-    while len(live):
+    groups of equal rank are ranked again by twice as many."""
+    size = len(data)
+    live = np.arange(size)
+    rank = np.zeros(size, np.int64)
+    longest = int((ends - live).max(initial=0))
+    padded = np.concatenate([data.astype(np.int64) + 1, np.zeros(4, np.int64)])
+    key = np.zeros(size, np.int64)
+    for k in range(4):
+        key = key << 9 | np.where(live + k < ends, padded[k : k + size], 0)
+    depth = 4
+    while True:
         order = np.argsort(key, kind="stable")
         live, key = live[order], key[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]])
-        group = np.flatnonzero(new)[np.cumsum(new) - 1]
-        if depth:  # a group's ranks stay within those of the group it was part of
-            outer = np.concatenate([[True], np.diff(rank[live]) != 0])
-            group = rank[live] + group - np.flatnonzero(outer)[np.cumsum(outer) - 1]
-        rank[live] = group
+        new = np.concatenate([[True], key[1:] != key[:-1]])[: len(live)]
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        # A group's ranks stay within those of the group it was part of.
+        outer = np.concatenate([[True], np.diff(rank[live]) != 0])[: len(live)]
+        base = rank[live] - np.flatnonzero(outer)[np.cumsum(outer) - 1]
+        if depth >= longest:
+            rank[live] = base + np.arange(len(live))
+            break
+        rank[live] = base + first
         several = np.diff(np.concatenate([np.flatnonzero(new), [len(new)]])) > 1
         live = live[several[np.cumsum(new) - 1]]
-        depth = min(2 * depth, size) if depth else width
-        if depth == size:
-            break
-        step = min(depth, size - depth)
-        live = live[live + depth + step <= ends[live]]
-        key = rank[live] * (len(data) + 1) + rank[live + step]
-    return np.sort(live)
+        after = live + depth
+        key = rank[live] * (size + 1) + np.where(after < ends[live], rank[np.minimum(after, size - 1)] + 1, 0)
+        depth *= 2
+    out = np.empty(size, np.int64)
+    out[rank] = np.arange(size)
+    return out
+
+
+def common_prefixes(data: np.ndarray, ends: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each suffix in ``order``, how many bytes it shares with the one before it.
+
+    Kasai's observation: the next place in the text shares at most one byte less, so each
+    comparison goes on where the last one ended. Many stretches of text advance side by side,
+    eight bytes at a time."""
+    size = len(order)
+    before = np.full(size, -1)
+    before[order[1:]] = order[:-1]
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(size, "<u8", padded, strides=(1,))
+    limits = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)
+    out = np.zeros(size, np.int64)
+    stretch = -(-size // LANES)
+    lanes = np.arange(0, size, max(1, stretch))
+    shared = np.zeros(len(lanes), np.int64)
+    for k in range(stretch):
+        at = lanes[lanes + k < size] + k
+        other = before[at]
+        most = np.where(other < 0, 0, np.minimum(ends[at] - at, ends[other] - other))
+        shared = np.minimum(np.maximum(shared[: len(at)] - 1, 0), most)
+        going = np.flatnonzero(shared < most)
+        while len(going):
+            differ = eight[at[going] + shared[going]] ^ eight[other[going] + shared[going]]
+            equal = np.where(differ == 0, 8, np.searchsorted(limits, differ & (~differ + np.uint64(1)), "right"))
+            shared[going] = np.minimum(shared[going] + equal, most[going])
+            going = going[(equal == 8) & (shared[going] < most[going])]
+        out[at] = shared
+    return out[order]
 
 
-def _compared(size: int):
+def _runs(rows: pa.Table, at: np.ndarray, found: np.ndarray) -> list[pa.Array]:
+    """Span, first string and number of strings of each run of the sorted places ``found``."""
+    row = np.searchsorted(at, found, "right") - 1
+    new = np.concatenate([[True], (np.diff(found) != 1) | (np.diff(row) != 0)])[: len(found)]
+    count = np.diff(np.concatenate([np.flatnonzero(new), [len(found)]]))
+    first, row = found[new] - at[row[new]], row[new]
+    return [rows["span"].combine_chunks().take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))]
+
+
+def _compared(size: int, slices: int):
     def compare(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(parts)).combine_chunks()
-        data, at = text_data(rows["text"].chunk(0))
-        found = shared_strings(data, np.repeat(at[1:], np.diff(at)), size)
-        row = np.searchsorted(at, found, "right") - 1
-        new = np.concatenate([[True], (np.diff(found) != 1) | (np.diff(row) != 0)])[: len(found)]
-        count = np.diff(np.concatenate([np.flatnonzero(new), [len(found)]]))
-        first, row = found[new] - at[row[new]], row[new]
-        yield pa.RecordBatch.from_arrays([rows["span"].chunk(0).take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32))], ["span", "from", "count"])
+        """Runs of strings that a shard holds twice; and of split anchors, the sorted hashes of
+        its distinct strings, in slices."""
+        rows = pa.Table.from_batches(list(parts))
+        data, at = text_data(rows["text"].combine_chunks())
+        ends = np.repeat(at[1:], np.diff(at))
+        order = suffix_order(data, ends)
+        again = common_prefixes(data, ends, order) >= size
+        runs = _runs(rows, at, np.sort(order[again | np.concatenate([again[1:], [False]])]))
+        split = np.repeat(np.asarray(rows["split"].combine_chunks().cast(pa.uint8())), np.diff(at)) > 0
+        one = order[~again]
+        one = one[split[one] & (one + size <= ends[one])]
+        hashes = np.sort(span_hashes(BYTE_VALUES[data], one, one + size))
+        cut = np.searchsorted(_slice(hashes, slices), np.arange(slices + 1))
+        filled = np.flatnonzero(np.diff(cut))
+        yield _batch(key[0].as_py(), runs)
+        for k in filled.tolist():
+            yield _batch(key[0].as_py(), None, k, hashes[cut[k] : cut[k + 1]].tobytes())
 
     return compare
 
 
+def _slice(hashes: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each hash; larger hashes are never in an earlier one."""
+    return ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+
+
+COMPARED = "shard long, span long, from int, count int, slice int, strings binary"
+
+
+def _batch(shard: int, runs: list[pa.Array] | None, part: int | None = None, strings: bytes | None = None) -> pa.RecordBatch:
+    runs = runs or [pa.array([None], t) for t in (pa.int64(), pa.int32(), pa.int32())]
+    count = len(runs[0])
+    columns = [pa.array([shard] * count, pa.int64()), *runs, pa.array([part] * count, pa.int32()), pa.array([strings] * count, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["shard", "span", "from", "count", "slice", "strings"])
+
+
+def _merged(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each shard's sorted hashes in a slice, those that another shard has too."""
+    rows = pa.Table.from_batches(list(parts))
+    own = [np.frombuffer(strings.as_py(), np.uint64) for strings in rows["strings"]]
+    together = np.sort(np.concatenate(own))
+    for shard, hashes in zip(rows["shard"].to_pylist(), own):
+        several = np.searchsorted(together, hashes, "right") - np.searchsorted(together, hashes, "left") > 1
+        if several.any():
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int64()), pa.array([hashes[several].tobytes()], pa.binary())], ["shard", "strings"])
+
+
+def _found_elsewhere(size: int):
+    def find(rows: pa.Table, others: pa.Table) -> pa.Table:
+        """Runs of a shard's strings whose hashes other shards have too."""
+        data, at = text_data(rows["text"].combine_chunks())
+        wanted = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(s.as_py(), np.uint64) for s in others["strings"])]))
+        place = np.flatnonzero(np.arange(len(data)) + size <= np.repeat(at[1:], np.diff(at)))
+        hashes = span_hashes(BYTE_VALUES[data], place, place + size)
+        hit = np.searchsorted(wanted, hashes, "right") > np.searchsorted(wanted, hashes, "left")
+        return pa.Table.from_arrays(_runs(rows, at, place[hit]), ["span", "from", "count"])
+
+    return find
+
+
 def _span_texts(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, chosen in zip(batch.column(0), batch.column(1).to_pylist()):
                 data = text.as_py()
                 parts = [data[s["at"] : s["at"] + s["strings"] - 1 + size] for s in chosen]
-                yield pa.RecordBatch.from_arrays([pa.array([s["shard"] for s in chosen], pa.int64()), pa.array([s["span"] for s in chosen], pa.int64()), pa.array(parts, pa.binary())], ["shard", "span", "text"])
+                columns = [pa.array([s[c] for s in chosen], t) for c, t in (("shard", pa.int64()), ("split", pa.bool_()), ("span", pa.int64()))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(parts, pa.binary())], ["shard", "split", "span", "text"])
 
     return cut
 
 
-def repeated_strings(docs: DataFrame, size: int = SIZE) -> DataFrame:
+def repeated_strings(docs: DataFrame, size: int = SIZE, shard_spans: int = SHARD_SPANS) -> DataFrame:
     """``(doc_id, at, count)``: places of ``docs(doc_id, text)`` from which ``count``
-    consecutive strings of ``size`` bytes start that all occur elsewhere too."""
+    consecutive strings of ``size`` bytes start that all occur elsewhere too. Places may be
+    listed more than once."""
     spans = kept(docs.mapInArrow(_spans(size), "anchor long, span long, doc_id long, at int, strings int"), "spans")
     distinct = kept(spans.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "strings")).alias("first")), "distinct_spans")
     contested = distinct.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1")
-    shards = 1 + contested.agg(F.coalesce(F.sum("spans"), F.lit(0))).first()[0] // SHARD_SPANS
-    asked = distinct.join(contested, "anchor").select("first.*", "span", F.pmod("anchor", F.lit(shards)).alias("shard"))
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "span", "at", "strings")).alias("chosen"))
-    texts = docs.join(asked, "doc_id").select("text", "chosen").mapInArrow(_span_texts(size), "shard long, span long, text binary")
-    partly = texts.groupBy("shard").applyInArrow(_compared(size), "span long, from int, count int")
+    contested = contested.withColumn("parts", F.ceil(F.col("spans") / shard_spans))
+    shards = 1 + contested.agg(F.coalesce(F.sum("spans"), F.lit(0))).first()[0] // shard_spans
+    shard = F.pmod(F.xxhash64("anchor", F.pmod("span", "parts")), F.lit(shards))
+    asked = distinct.join(contested, "anchor").select("first.*", "span", shard.alias("shard"), (F.col("parts") > 1).alias("split"))
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "split", "span", "at", "strings")).alias("chosen"))
+    texts = docs.join(asked, "doc_id").select("text", "chosen").mapInArrow(_span_texts(size), "shard long, split boolean, span long, text binary")
+    texts = kept(texts, "span_texts")
+
+    compared = kept(texts.groupBy("shard").applyInArrow(_compared(size, shards), COMPARED), "shared_strings")
+    others = compared.where("slice is not null").select("slice", "shard", "strings").groupBy("slice").applyInArrow(_merged, "shard long, strings binary")
+    across = texts.where("split").groupBy("shard").cogroup(others.groupBy("shard")).applyInArrow(_found_elsewhere(size), "span long, from int, count int")
+    within = compared.where("slice is null").select("span", "from", "count")
     whole = distinct.where("n > 1").select("span", F.lit(0).alias("from"), F.col("first.strings").alias("count"))
-    return spans.join(whole.unionByName(partly), "span").select("doc_id", (F.col("at") + F.col("from")).alias("at"), "count")
+    return spans.join(whole.unionByName(within).unionByName(across), "span").select("doc_id", (F.col("at") + F.col("from")).alias("at"), "count")
 
 
-def remove_repeated_strings(docs: DataFrame, size: int = SIZE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, size: int = SIZE, id_col: str = "doc_id", text_col: str = "text", shard_spans: int = SHARD_SPANS
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_bytes`` of every document.
 
     A byte goes if a string of ``size`` bytes that covers it also starts anywhere else, in
@@ -146,7 +256,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = SIZE, id_col: str = "do
     left may begin or end inside a character. NULL texts are empty. Document ids must be
     unique."""
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
-    found = repeated_strings(own, size).groupBy("doc_id").agg(F.collect_list(F.struct("at", "count")).alias("gone"))
+    found = repeated_strings(own, size, shard_spans).groupBy("doc_id").agg(F.collect_list(F.struct("at", "count")).alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
