@@ -3,9 +3,9 @@
 Every string of ``SIZE`` bytes has an anchor: the place of the smallest hash among its short
 substrings, which depends on nothing but the string. Neighbouring strings share anchors, so a
 text falls into spans, each holding the strings of one anchor. Equal strings lie in spans
-with equal anchors. Spans that recur whole are counted. Those that share an anchor but not
-all their text go to shards of bounded size: each sorts the suffixes of its spans and finds
-the strings that follow one another in that order. An anchor with more spans than a shard
+with equal anchors. Spans that recur whole are counted. Those that share an anchor and half a
+string's text on one side of it, but differ elsewhere, go to shards of bounded size: each
+sorts the suffixes of its spans and finds the strings that follow one another in that order. An anchor with more spans than a shard
 holds has several shards; these exchange sorted hashes of their distinct strings, and a
 binary search finds those that more than one of them holds.
 """
@@ -29,7 +29,7 @@ PLACE_BITS = 31
 #: Contested spans in one suffix array, on average; an anchor with more is split.
 SHARD_SPANS = 2048
 #: Places whose common prefixes are measured at a time.
-LANES = 4096
+LANES = 1 << 15
 
 
 def anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +50,10 @@ def anchors(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _spans(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchor, hash, document, first byte and number of strings of every span."""
+        """Anchor, hash, document, first byte and number of strings of every span, and hashes
+        of the text up to and from its anchor. A string reaches over half of what the anchor
+        leaves of it on one side at least; the side is NULL if none of the span's does there."""
+        half = -(-(size - ANCHOR) // 2)
         for batch in (p for b in batches for p in pieces(b, 1)):
             data, at = text_data(batch.column(1))
             if len(data) < size:
@@ -63,10 +66,15 @@ def _spans(size: int):
             new = np.concatenate([[True], (np.diff(place[start]) != 0) | (np.diff(start) != 1)])
             first = start[new]
             count = np.diff(np.concatenate([np.flatnonzero(new), [len(start)]]))
-            span = span_hashes(BYTE_VALUES[data], first, first + count - 1 + size)
-            columns = [hashes[place[first]].view(np.int64), span.view(np.int64), None, (first - at[text[first]]).astype(np.int32), count.astype(np.int32)]
-            columns = [batch.column(0).take(pa.array(text[first])) if c is None else pa.array(c) for c in columns]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "span", "doc_id", "at", "strings"])
+            last, anchor = first + count - 1 + size, place[first]
+            before, after = anchor - half >= first, anchor + ANCHOR + half <= last
+            start = np.concatenate([first, np.where(before, anchor - half, anchor), anchor])
+            end = np.concatenate([last, anchor + ANCHOR, np.where(after, anchor + ANCHOR + half, anchor)])
+            span, left, right = span_hashes(BYTE_VALUES[data], start, end).view(np.int64).reshape(3, -1)
+            columns = [pa.array(hashes[anchor].view(np.int64)), pa.array(span), batch.column(0).take(pa.array(text[first]))]
+            columns += [pa.array((first - at[text[first]]).astype(np.int32)), pa.array(count.astype(np.int32))]
+            columns += [pa.array(left, mask=~before), pa.array(right, mask=~after)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "span", "doc_id", "at", "strings", "left", "right"])
 
     return cut
 
@@ -76,35 +84,46 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     is, for each place, where its text ends.
 
     Larsson and Sadakane's refinement: places are ranked by their first bytes, and only
-    groups of equal rank are ranked again by twice as many."""
+    groups of equal rank are ranked again, by the ranks of the places that follow at that
+    distance, as many as fit into 64 bits."""
     size = len(data)
     live = np.arange(size)
-    rank = np.zeros(size, np.int64)
+    rank = np.zeros(size, np.uint64)
     longest = int((ends - live).max(initial=0))
-    padded = np.concatenate([data.astype(np.int64) + 1, np.zeros(4, np.int64)])
-    key = np.zeros(size, np.int64)
-    for k in range(4):
-        key = key << 9 | np.where(live + k < ends, padded[k : k + size], 0)
-    depth = 4
-    while True:
-        order = np.argsort(key, kind="stable")
+    # Seven bytes, zeros after the end, and how many of them there are.
+    left = np.minimum(ends - live, 7).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    key = np.ndarray(size, ">u8", padded, strides=(1,)).astype(np.uint64)
+    spare = np.uint64(64) - np.uint64(8) * left
+    key = key >> spare << spare | left
+    depth = 7
+    bits = size.bit_length()
+    several_ranks = 64 // bits if bits else 1
+    while len(live):
+        order = np.argsort(key)
         live, key = live[order], key[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]])[: len(live)]
-        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        starts = np.flatnonzero(new)
+        sizes = np.diff(starts, append=len(live))
         # A group's ranks stay within those of the group it was part of.
-        outer = np.concatenate([[True], np.diff(rank[live]) != 0])[: len(live)]
-        base = rank[live] - np.flatnonzero(outer)[np.cumsum(outer) - 1]
+        old = rank[live[starts]]
+        outer = np.concatenate([[True], old[1:] != old[:-1]])
+        old += (starts - np.repeat(starts[outer], np.diff(np.flatnonzero(outer), append=len(starts)))).astype(np.uint64)
+        rank[live] = np.repeat(old, sizes)
+        live = live[np.repeat(sizes > 1, sizes)]
         if depth >= longest:
-            rank[live] = base + np.arange(len(live))
             break
-        rank[live] = base + first
-        several = np.diff(np.concatenate([np.flatnonzero(new), [len(new)]])) > 1
-        live = live[several[np.cumsum(new) - 1]]
-        after = live + depth
-        key = rank[live] * (size + 1) + np.where(after < ends[live], rank[np.minimum(after, size - 1)] + 1, 0)
-        depth *= 2
+        key = rank[live]
+        for k in range(1, several_ranks):
+            after = live + k * depth
+            key = key << np.uint64(bits) | np.where(after < ends[live], rank[np.minimum(after, size - 1)] + np.uint64(1), np.uint64(0))
+        depth *= several_ranks
+    # Texts that are equal to their ends.
+    live = live[np.lexsort((live, rank[live]))]
+    same = rank[live]
+    rank[live] += (np.arange(len(live)) - np.searchsorted(same, same)).astype(np.uint64)
     out = np.empty(size, np.int64)
-    out[rank] = np.arange(size)
+    out[rank.astype(np.int64)] = np.arange(size)
     return out
 
 
@@ -226,13 +245,19 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, shard_spans: int = SHARD
     """``(doc_id, at, count)``: places of ``docs(doc_id, text)`` from which ``count``
     consecutive strings of ``size`` bytes start that all occur elsewhere too. Places may be
     listed more than once."""
-    spans = kept(docs.mapInArrow(_spans(size), "anchor long, span long, doc_id long, at int, strings int"), "spans")
-    distinct = kept(spans.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "strings")).alias("first")), "distinct_spans")
-    contested = distinct.groupBy("anchor").agg(F.count("*").alias("spans")).where("spans > 1")
+    columns = "anchor long, span long, doc_id long, at int, strings int, left long, right long"
+    spans = kept(docs.mapInArrow(_spans(size), columns), "spans")
+    one = F.min(F.struct("doc_id", "at", "strings", "left", "right")).alias("first")
+    distinct = kept(spans.groupBy("anchor", "span").agg(F.count("*").alias("n"), one), "distinct_spans")
+    sides = F.explode(F.array(F.struct(F.lit(0).alias("of"), F.col("first.left").alias("hash")), F.struct(F.lit(1).alias("of"), F.col("first.right").alias("hash"))))
+    sides = distinct.select("anchor", "span", F.col("first.doc_id"), F.col("first.at"), F.col("first.strings"), sides.alias("side")).where("side.hash is not null")
+    shared = sides.groupBy("side").agg(F.count("*").alias("spans")).where("spans > 1")
+    alike = kept(sides.join(shared, "side", "left_semi").drop("side").dropDuplicates(["anchor", "span"]), "alike_spans")
+    contested = alike.groupBy("anchor").agg(F.count("*").alias("spans"))
     contested = contested.withColumn("parts", F.ceil(F.col("spans") / shard_spans))
     shards = 1 + contested.agg(F.coalesce(F.sum("spans"), F.lit(0))).first()[0] // shard_spans
     shard = F.pmod(F.xxhash64("anchor", F.pmod("span", "parts")), F.lit(shards))
-    asked = distinct.join(contested, "anchor").select("first.*", "span", shard.alias("shard"), (F.col("parts") > 1).alias("split"))
+    asked = alike.join(contested, "anchor").select("doc_id", "at", "strings", "span", shard.alias("shard"), (F.col("parts") > 1).alias("split"))
     asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("shard", "split", "span", "at", "strings")).alias("chosen"))
     texts = docs.join(asked, "doc_id").select("text", "chosen").mapInArrow(_span_texts(size), "shard long, split boolean, span long, text binary")
     texts = kept(texts, "span_texts")
@@ -242,7 +267,7 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, shard_spans: int = SHARD
     across = texts.where("split").groupBy("shard").cogroup(others.groupBy("shard")).applyInArrow(_found_elsewhere(size), "span long, from int, count int")
     within = compared.where("slice is null").select("span", "from", "count")
     whole = distinct.where("n > 1").select("span", F.lit(0).alias("from"), F.col("first.strings").alias("count"))
-    return spans.join(whole.unionByName(within).unionByName(across), "span").select("doc_id", (F.col("at") + F.col("from")).alias("at"), "count")
+    return spans.select("doc_id", "at", "span").join(whole.unionByName(within).unionByName(across), "span").select("doc_id", (F.col("at") + F.col("from")).alias("at"), "count")
 
 
 def remove_repeated_strings(
