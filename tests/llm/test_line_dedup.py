@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from dockflow.llm import line_dedup
@@ -60,3 +61,21 @@ def test_many_spellings_of_one_line_leave_one(spark, monkeypatch, common):
     texts = [line.format(k * 7919) for k in range(300)] + ["your order was sent to someone else"]
     got = removed(spark, texts)
     assert [k for k in got if not got[k].n_removed] == [0, 300]
+
+
+def test_many_lines_with_only_a_phrase_in_common_are_compared_in_blocks(monkeypatch):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh é", k=rng.randint(40, 150))) + " for further details see below" for _ in range(250)]
+    texts += [text[:30] + "x" + text[31:] for text in texts[::10]]
+    compared = []
+    monkeypatch.setattr(line_dedup, "alike", lambda a, b: compared.append(1) or alike(a, b))
+    assert {frozenset(pair) for pair in alike_links(texts)} == {frozenset((10 * k, 250 + k)) for k in range(25)}
+    assert len(compared) < 10 * len(texts)
+
+
+def test_least_edits_is_the_edit_distance_of_small_alphabets():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcd", k=rng.randint(1, 200))) for _ in range(20)]
+    data, at = np.frombuffer("".join(texts).encode(), np.uint8).astype(np.int64) - 97, np.cumsum([0, *map(len, texts)])
+    own, other = np.divmod(np.arange(400), 20)
+    assert line_dedup.least_edits(data, at, own, other).tolist() == [line_dedup.edit_distance(texts[a], texts[b]) for a, b in zip(own, other)]
