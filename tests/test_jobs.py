@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.quality import Check, QualityFailure, enforce, quality_report
 from dockflow.plans import jobs, marts
+from dockflow.plans.job_queries import merge_by_day
+from dockflow.sources.day_table import DayTable
 from dockflow.sources.store import VersionedTable, load_order, merge_keyed, read_days
 from dockflow.tables import Tables
 from tests.compare import formatted_plan, spark_rows
@@ -120,3 +122,19 @@ def test_hourly_refresh_loads_only_newer_documents(spark, small, out_dir):
     assert wh.raw("station_status").count() == before + parsed
     jobs.hourly_refresh(wh, payloads)
     assert wh.raw("station_status").count() == before + parsed
+
+
+def test_merging_by_day_writes_only_days_that_change(spark, out_dir, monkeypatch):
+    def rows(*values):
+        return spark.createDataFrame(values, "station_id long, day_ int, bikes long, load long").selectExpr(
+            "station_id", "make_timestamp(2026, 12, day_, 10, 0, 0) as ingested_at", "bikes", "load"
+        )
+
+    keys, written = ["station_id", "ingested_at"], []
+    table, write = DayTable(spark, f"{out_dir}/keyed"), DayTable._write
+    monkeypatch.setattr(DayTable, "_write", lambda own, df: written.append(1) or write(own, df))
+    first = rows((1, 1, 5, 1), (1, 1, 6, 2), (2, 1, 7, 1), (1, 2, 8, 1))
+    assert merge_by_day(table, first, keys, "load") == ["2026-12-01", "2026-12-02"]
+    assert merge_by_day(table, first, keys, "load") == [] and len(written) == 1
+    assert merge_by_day(table, rows((1, 2, 9, 2), (2, 1, 0, 0), (3, 3, 1, 1)), keys, "load") == ["2026-12-02", "2026-12-03"]
+    assert sorted((r.station_id, r.ingested_at.day, r.bikes) for r in table.read().collect()) == [(1, 1, 6), (1, 2, 9), (2, 1, 7), (3, 3, 1)]
