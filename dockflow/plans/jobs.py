@@ -35,7 +35,7 @@ from dockflow.plans.analysis_queries import load_summary, weather_summary
 from dockflow.plans.staging import latest_batch
 from dockflow.session import ensure_utc
 from dockflow.sources import payloads as p
-from dockflow.sources.store import DAY, VersionedTable, append, path_exists, replace, write_by_day
+from dockflow.sources.store import DAY, VersionedTable, append, arrange_by_day, path_exists, replace, write_by_day
 from dockflow.tables import LIST_COLUMNS, STATUS_COLUMNS, WEATHER_COLUMNS
 
 RAW_TABLES = ("station_status", "station_lists", "station_information", "weather")
@@ -250,21 +250,21 @@ def build_warehouse_models(wh: Warehouse, status: DataFrame, history: DataFrame,
 
     station dimension, hourly calendar, per-station variation, hourly availability, the
     reading-with-weather mart and the fact (both by UTC day, clustered by station), and
-    the per-run rollup. The fact reads the published variation and dimension, so the
-    window and the history are computed once. Returns the published fact."""
+    the per-run rollup. The fact and the reading-with-weather mart read the published
+    variation, which has every reading in the order they are stored in, so the window and
+    the history are computed once. Returns the published fact."""
     spark = wh.spark
     replace(marts.station_dimension(history), wh.model_path("station_dimension"))
     replace(marts.calendar_dimension(spark), wh.model_path("calendar_dimension"))
-    replace(marts.station_variation(status), wh.model_path("station_variation"))
+    readings = arrange_by_day(marts.with_readings_before(status), derive=marts.station_variation).drop(DAY)
+    replace(readings, wh.model_path("station_variation"))
+    variation = wh.model("station_variation")
     replace(marts.hourly_availability(status), wh.model_path("hourly_availability"))
-    write_by_day(marts.usage_with_weather(status, weather), wh.model_path("usage_with_weather"))
+    write_by_day(variation, wh.model_path("usage_with_weather"), derive=lambda rows: marts.readings_with_weather(rows, weather), finish=marts.with_row_key)
     replace(marts.run_summary(status, weather), wh.model_path("run_summary"))
 
-    variation = wh.model("station_variation")
     versions = wh.model("station_dimension")
-    fact = marts.fact_from_variation(variation, versions)
-    write_by_day(fact, wh.model_path("snapshot_fact"))
-    return wh.model("snapshot_fact").drop("day")
+    return write_by_day(variation, wh.model_path("snapshot_fact"), derive=lambda rows: marts.fact_without_key(rows, versions), finish=marts.with_row_key)
 
 
 # -------------------------------------------------------------------------------- tests

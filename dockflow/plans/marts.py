@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.time import (
@@ -17,11 +17,13 @@ from dockflow.functions.time import (
     local_date,
     local_hour,
     snapshot_key,
+    utc_day,
 )
 from dockflow.operators.history import backdate_first_version, scd2_from_observations
 from dockflow.operators.joins import BROADCAST_MAX_ROWS, enrich_by_bucket, point_in_time_join
 from dockflow.operators.ordered import keep_first, keep_last, with_delta
 from dockflow.plans.staging import stage_status
+from dockflow.sources.store import DAY
 
 # Hourly calendar bounds of the time dimension (UTC, both ends included).
 CALENDAR_FIRST = "2026-07-01 00:00:00"
@@ -31,6 +33,13 @@ TRACKED = ["name", "capacity"]
 STATION_COLUMNS = ["station_id", "station_code", "name", "lat", "lon", "capacity", "rental_methods"]
 # Order of readings of one station; the last two only make ties deterministic.
 READING_ORDER = ["ingested_at", "num_bikes_available", "num_docks_available"]
+# Marks the rows that stand for a station's last reading before a day.
+CARRIED = "carried"
+
+
+def with_row_key(readings: DataFrame) -> DataFrame:
+    """Readings with their text row key."""
+    return readings.withColumn("station_snapshot_id", snapshot_key("station_id", "ingested_at"))
 
 
 def first_forecast_per_hour(weather: DataFrame) -> DataFrame:
@@ -57,6 +66,11 @@ def usage_with_weather(status: DataFrame, weather: DataFrame, max_rows: int = BR
 
     The per-hour forecast table is broadcast after a size check, so the readings are
     neither shuffled nor skewed by busy stations."""
+    return with_row_key(readings_with_weather(status, weather, max_rows))
+
+
+def readings_with_weather(status: DataFrame, weather: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """:func:`usage_with_weather` without the row key."""
     readings = status.select(
         "station_id", "ingested_at", "num_bikes_available", hour_bucket("ingested_at").alias("snapshot_hour")
     )
@@ -67,7 +81,6 @@ def usage_with_weather(status: DataFrame, weather: DataFrame, max_rows: int = BR
         "num_bikes_available",
         "temperature_2m",
         "precipitation",
-        snapshot_key("station_id", "ingested_at").alias("station_snapshot_id"),
     )
 
 
@@ -90,12 +103,36 @@ def hourly_availability_with_weather(status: DataFrame, weather: DataFrame) -> D
     return enrich_by_bucket(hourly_availability(status), hourly_weather(weather), "snapshot_hour")
 
 
+def station_days(status: DataFrame) -> DataFrame:
+    """For each station and UTC day, the time of its first reading and its last reading."""
+    last = F.max(F.struct(*READING_ORDER)).alias("last")
+    return status.groupBy("station_id", utc_day("ingested_at").alias(DAY)).agg(F.min("ingested_at").alias("first_at"), last).select(DAY, "station_id", "first_at", "last.*")
+
+
+def with_readings_before(status: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Readings by UTC day and, for each station and day, its last reading before that day,
+    marked ``carried``: all that :func:`station_variation` needs to work on each day alone.
+
+    ``held`` has the :func:`station_days` of the whole history, if ``status`` is a part of it."""
+    columns = ["station_id", *READING_ORDER]
+    days = station_days(status) if held is None else held
+    before = days.select(DAY, F.lag(F.struct(*columns)).over(Window.partitionBy("station_id").orderBy(DAY)).alias("before")).where("before is not null")
+    own = status.select(*columns, utc_day("ingested_at").alias(DAY), F.lit(False).alias(CARRIED))
+    return own.unionByName(before.select("before.*", DAY, F.lit(True).alias(CARRIED)))
+
+
 def station_variation(status: DataFrame) -> DataFrame:
     """Each reading with the station's previous bike count and the change since then.
 
     Readings are ordered by capture time per station; the window runs per station and
     hour (see :func:`dockflow.operators.ordered.with_previous`) so a station reporting
-    every few seconds never lands in a single task."""
+    every few seconds never lands in a single task. Rows of :func:`with_readings_before` need
+    no other day's, so tables stored by day take one shuffle for the window and the write."""
+    if CARRIED in status.columns:
+        before = F.lag("num_bikes_available").over(Window.partitionBy(DAY, "station_id").orderBy(*READING_ORDER))
+        rows = status.withColumn("previous_bikes", before).where(~F.col(CARRIED))
+        change = (F.col("num_bikes_available") - F.col("previous_bikes")).alias("variation")
+        return rows.select("station_id", hour_bucket("ingested_at").alias("snapshot_hour"), *READING_ORDER, "previous_bikes", change, DAY)
     rows = status.select(*READING_ORDER, "station_id", hour_bucket("ingested_at").alias("snapshot_hour"))
     rows = with_delta(
         rows, "station_id", READING_ORDER, "num_bikes_available", "snapshot_hour", "previous_bikes", "variation"
@@ -220,6 +257,16 @@ def fact_from_variation(
     last: str = CALENDAR_LAST,
 ) -> DataFrame:
     """The station-by-run fact from the per-station variation and the station dimension."""
+    return with_row_key(fact_without_key(variation, dimension, first, last))
+
+
+def fact_without_key(
+    variation: DataFrame,
+    dimension: DataFrame,
+    first: str = CALENDAR_FIRST,
+    last: str = CALENDAR_LAST,
+) -> DataFrame:
+    """:func:`fact_from_variation` without the row key; a ``day`` is kept."""
     variation = variation.drop("previous_bikes")
     versions = dimension.select("station_id", "version_id", "valid_from_effective", "valid_to")
     joined = point_in_time_join(variation, versions, "station_id", "ingested_at")
@@ -231,5 +278,5 @@ def fact_from_variation(
         "variation",
         F.col("version_id").alias("station_version_id"),
         F.when(in_hour_range("snapshot_hour", first, last), F.col("snapshot_hour")).alias("time_id"),
-        snapshot_key("station_id", "ingested_at").alias("station_snapshot_id"),
+        *([DAY] if DAY in variation.columns else []),
     )

@@ -83,7 +83,10 @@ def usage_with_weather(spark: SparkSession, root: str) -> DataFrame:
     """Every reading with its hour's first forecast and a text row key, published by UTC
     day and clustered by station."""
     t = Tables(spark, root)
-    return published_by_day(marts.usage_with_weather(t.status(), t.weather()), "usage_with_weather")
+    return published_by_day(
+        t.status(), "usage_with_weather",
+        derive=lambda rows: marts.readings_with_weather(rows, t.weather()), finish=marts.with_row_key,
+    )
 
 
 _FIRST_FORECAST_CTE = """

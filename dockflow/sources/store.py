@@ -10,7 +10,7 @@ current only once its write committed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from dockflow.operators.ordered import keep_last
 from dockflow.session import new_run_dir
 
 DAY = "day"
+# Published tables are kept long and read by column, so they take the denser codec.
+CODEC = "zstd"
 
 
 def file_system(spark: SparkSession, path: str):
@@ -63,7 +65,7 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 def replace(df: DataFrame, path: str) -> None:
     """Replace a table whole (the input must not be read from ``path``)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", CODEC).parquet(path)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
@@ -80,30 +82,54 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def arrange_by_day(
+    df: DataFrame,
+    ts: str = "ingested_at",
+    cluster_by: Sequence[str] = ("station_id",),
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Rows with their UTC day, range-partitioned and sorted by day, ``cluster_by`` and ``ts``.
+
+    One day spreads over several tasks - even a single station's day, thanks to the time
+    column - and the order gives tight Parquet min/max statistics on the cluster keys.
+
+    Columns that follow from others are best added here, after the rows have moved, so that
+    only what they are worked out from is shuffled: ``derive`` gets the partitioned rows, with
+    all rows of one day and cluster in one task, and ``finish`` the sorted ones, for wide text.
+    ``df`` may bring its own ``day``."""
+    keys = [DAY, *cluster_by, ts]
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows if DAY in rows.columns else rows.withColumn(DAY, utc_day(ts))
+
+    rows = dated(df).repartitionByRange(*(keys[:-1] if derive else keys))
+    rows = (dated(derive(rows)) if derive else rows).sortWithinPartitions(*keys)
+    return finish(rows) if finish else rows
+
+
 def write_by_day(
     df: DataFrame,
     path: str,
     ts: str = "ingested_at",
     cluster_by: Sequence[str] = ("station_id",),
     mode: str = "overwrite",
-) -> None:
-    """Write partitioned by the UTC day of ``ts`` and clustered by ``cluster_by``.
+    **steps: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Write partitioned by the UTC day of ``ts`` and clustered by ``cluster_by``, as
+    :func:`arrange_by_day` lays rows out, and return the table as read from ``path``, without
+    the day column. ``steps`` are its ``derive`` and ``finish``.
 
-    Rows are range-partitioned on (day, cluster keys, ts) so that one day spreads over
-    several tasks - even a single station's day, thanks to the time column - and sorted
-    within each task, which gives tight Parquet min/max statistics on the cluster keys.
     Overwriting replaces the whole table, days that ``df`` no longer has included."""
-    keys = [DAY, *cluster_by, ts]
-    staged = df.withColumn(DAY, utc_day(ts)).repartitionByRange(*keys).sortWithinPartitions(*keys)
-    staged.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(DAY).parquet(path)
+    staged = arrange_by_day(df, ts, cluster_by, **steps)
+    staged.write.mode(mode).option("partitionOverwriteMode", "static").option("compression", CODEC).partitionBy(DAY).parquet(path)
+    return df.sparkSession.read.schema(staged.schema).parquet(path).drop(DAY)
 
 
-def published_by_day(df: DataFrame, name: str) -> DataFrame:
+def published_by_day(df: DataFrame, name: str, **steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``df`` written with :func:`write_by_day` to a new folder of the shared storage, and
     read from there without the day column."""
-    path = new_run_dir(df.sparkSession, name)
-    write_by_day(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).drop(DAY)
+    return write_by_day(df, new_run_dir(df.sparkSession, name), **steps)
 
 
 def read_days(

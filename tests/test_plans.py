@@ -2,9 +2,11 @@
 size check, no nested-loop joins, and nothing runs in Python."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dockflow.plans import analysis_queries as aq
 from dockflow.plans import history_queries as hq
+from dockflow.plans import job_queries as jq
 from dockflow.plans import marts
 from dockflow.plans import queries as mq
 from dockflow.tables import Tables
@@ -67,3 +69,17 @@ def test_previous_value_window_never_partitions_by_station_alone_over_readings(s
     # partitioned by station alone.
     reading_exchanges = [line for line in p.splitlines() if "Arguments: hashpartitioning(station_id" in line]
     assert any("snapshot_hour" in line for line in reading_exchanges)
+
+
+@pytest.mark.parametrize("query", [mq.usage_with_weather, jq.build_warehouse_models])
+def test_published_readings_are_shuffled_without_their_text(spark, data_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans.append(plan(self._df))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    query(spark, f"{data_dir}/sf0.001")
+    moved = [node for p in plans for node in p.split("\n\n") if "Exchange" in node and "rangepartitioning" in node]
+    assert moved and not any("station_snapshot_id" in node or "version_id" in node for node in moved)
