@@ -111,3 +111,15 @@ def test_day_tables_share_unchanged_days_and_expire_old_ones(spark, out_dir):
     assert sorted(r.id for r in table.read().collect()) == [5, 6, 7, 8, 9]
     on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/data")
     assert on_disk.where("at < '2026-01-03 12:00:00'").isEmpty()
+
+
+def test_writing_a_day_table_leaves_no_shuffle_files(spark, out_dir):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        blocks = disk.getAllBlocks().mkString(" ").split()
+        return {b for b in blocks if b.startswith("shuffle_")}
+
+    before = shuffles()
+    DayTable(spark, out_dir, "at", ["id"]).append(spark.range(1000).select("id", F.timestamp_seconds(F.col("id") * 3600).alias("at")))
+    assert not shuffles() - before
