@@ -229,7 +229,12 @@ def capacity_at_reading_check(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_fact(spark: SparkSession, root: str) -> DataFrame:
     """Station-by-run fact with measures, change, station version, hour key and row key,
     published by UTC day and clustered by station."""
-    return published_by_day(_fact(spark, root), "snapshot_fact")
+    t = Tables(spark, root)
+    dimension = _dimension(t)
+    return published_by_day(
+        marts.with_readings_before(t.status()), "snapshot_fact",
+        derive=lambda rows: marts.fact_without_key(marts.station_variation(rows), dimension), finish=marts.with_row_key,
+    )
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:

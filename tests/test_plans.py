@@ -71,7 +71,7 @@ def test_previous_value_window_never_partitions_by_station_alone_over_readings(s
     assert any("snapshot_hour" in line for line in reading_exchanges)
 
 
-@pytest.mark.parametrize("query", [mq.usage_with_weather, jq.build_warehouse_models])
+@pytest.mark.parametrize("query", [mq.usage_with_weather, hq.snapshot_fact, jq.build_warehouse_models])
 def test_published_readings_are_shuffled_without_their_text(spark, data_dir, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
