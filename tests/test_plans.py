@@ -9,6 +9,8 @@ from dockflow.plans import history_queries as hq
 from dockflow.plans import job_queries as jq
 from dockflow.plans import marts
 from dockflow.plans import queries as mq
+from dockflow.plans.refresh import ModelStore, refresh_models
+from dockflow.session import MANY_OPEN_FILES, SMALL_TASKS, settings
 from dockflow.tables import Tables
 from tests.compare import formatted_plan
 
@@ -83,3 +85,42 @@ def test_published_readings_are_shuffled_without_their_text(spark, data_dir, mon
     query(spark, f"{data_dir}/sf0.001")
     moved = [node for p in plans for node in p.split("\n\n") if "Exchange" in node and "rangepartitioning" in node]
     assert moved and not any("station_snapshot_id" in node or "version_id" in node for node in moved)
+
+
+def written_plans(monkeypatch, run) -> dict[str, list[str]]:
+    """The plans that ``run`` writes, by the name of the table."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        name = path.split("/data/write=")[0].rsplit("/", 1)[1]
+        plans.setdefault(name, []).append(plan(self._df))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    run()
+    return plans
+
+
+def moves_readings(written: str) -> bool:
+    return "rangepartitioning" in written or "hashpartitioning(station_id" in written
+
+
+def test_a_refresh_stores_input_and_derived_tables_where_their_rows_are(spark, data_dir, monkeypatch, out_dir):
+    t, store = Tables(spark, f"{data_dir}/sf0.001"), ModelStore(spark, out_dir)
+
+    def refresh():
+        store.load(t.status().where("ingested_at < '2026-10-04'"), t.lists(), t.weather())
+        refresh_models(store)
+
+    plans = written_plans(monkeypatch, refresh)
+    assert all(map(moves_readings, plans["station_variation"]))
+    assert not any(moves_readings(p) for name in ("station_status", "usage_with_weather", "snapshot_fact") for p in plans[name])
+
+
+def test_settings_are_those_of_the_session_again_after_a_failure(spark):
+    names = [*SMALL_TASKS, *MANY_OPEN_FILES]
+    before = [spark.conf.get(n, None) for n in names]
+    with pytest.raises(ZeroDivisionError), settings(spark, SMALL_TASKS, MANY_OPEN_FILES):
+        assert [spark.conf.get(n) for n in names] == ["16m", "16m", "200"]
+        1 / 0
+    assert [spark.conf.get(n, None) for n in names] == before
