@@ -4,6 +4,7 @@ size check, no nested-loop joins, and nothing runs in Python."""
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from dockflow.operators.quality import repeated_keys
 from dockflow.plans import analysis_queries as aq
 from dockflow.plans import history_queries as hq
 from dockflow.plans import job_queries as jq
@@ -105,6 +106,12 @@ def moves_readings(written: str) -> bool:
     return "rangepartitioning" in written or "hashpartitioning(station_id" in written
 
 
+def test_a_build_moves_readings_once_for_the_tables_by_day(spark, data_dir, monkeypatch):
+    plans = written_plans(monkeypatch, lambda: jq.build_warehouse_models(spark, f"{data_dir}/sf0.001"))
+    assert all(map(moves_readings, plans["station_variation"]))
+    assert not any(moves_readings(p) for name in ("usage_with_weather", "snapshot_fact") for p in plans[name])
+
+
 def test_a_refresh_stores_input_and_derived_tables_where_their_rows_are(spark, data_dir, monkeypatch, out_dir):
     t, store = Tables(spark, f"{data_dir}/sf0.001"), ModelStore(spark, out_dir)
 
@@ -117,6 +124,13 @@ def test_a_refresh_stores_input_and_derived_tables_where_their_rows_are(spark, d
     assert not any(moves_readings(p) for name in ("station_status", "usage_with_weather", "snapshot_fact") for p in plans[name])
 
 
+def test_repeated_keys_move_by_range_and_are_counted_once(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 1), (1, 1), (1, 2), (2, 1), (None, 1), (None, 1)], "a int, b int")
+    found = repeated_keys(rows, ["a", "b"])
+    assert "partitioning(a" in plan(found) and "hashpartitioning" not in plan(found)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 1, 3), (None, 1, 2)]
+
+
 def test_settings_are_those_of_the_session_again_after_a_failure(spark):
     names = [*SMALL_TASKS, *MANY_OPEN_FILES]
     before = [spark.conf.get(n, None) for n in names]
