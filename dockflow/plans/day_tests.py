@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.time import utc_day
 from dockflow.operators.joins import sized_join
-from dockflow.operators.quality import ERROR, WARN, orphans, out_of_bounds
+from dockflow.operators.quality import ERROR, WARN, orphans, out_of_bounds, repeated_keys
 from dockflow.plans.refresh import ModelStore
 from dockflow.sources.day_table import CommitLog, DayTable
 
@@ -35,8 +35,7 @@ def failures_by_day(store: ModelStore, days: list[str]) -> DataFrame:
         return [counts.select("tested_day", F.lit(name).alias("check"), F.col(name).alias("failures")) for name in checks]
 
     def repeats(rows: DataFrame, keys: list[str], name: str) -> list[DataFrame]:
-        many = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("n"))
-        return count(many, "ingested_at", **{name: F.col("n") > 1})
+        return count(repeated_keys(rows.dropna(subset=keys), keys), "ingested_at", **{name: F.lit(True)})
 
     every = F.lit(True)
     capacity = sized_join(status.select("station_id", "ingested_at", "num_bikes_available"), store.read("station_information").select("station_id", "capacity"), ["station_id"], "inner")
