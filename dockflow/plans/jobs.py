@@ -34,7 +34,7 @@ from dockflow.functions.time import utc_day
 from dockflow.plans import marts
 from dockflow.plans.analysis_queries import load_summary, weather_summary
 from dockflow.plans.staging import latest_batch
-from dockflow.session import SHORT_LIVED_SHUFFLES, SMALL_TASKS, ensure_utc, settings
+from dockflow.session import MANY_OPEN_FILES, SHORT_LIVED_SHUFFLES, SMALL_TASKS, ensure_utc, settings
 from dockflow.sources import payloads as p
 from dockflow.sources.store import DAY, VersionedTable, append, arrange_by_day, path_exists, replace, write_by_day
 from dockflow.tables import LIST_COLUMNS, STATUS_COLUMNS, WEATHER_COLUMNS
@@ -95,7 +95,8 @@ class Warehouse:
             if not self.has_raw(name):
                 rows = self.spark.read.parquet(f"{source_root.rstrip('/')}/{name}.parquet")
                 if name in DAY_PARTITIONED:
-                    rows.withColumn(DAY, utc_day("ingested_at")).write.partitionBy(DAY).parquet(self.raw_path(name))
+                    with settings(self.spark, MANY_OPEN_FILES):
+                        append(rows.withColumn(DAY, utc_day("ingested_at")), self.raw_path(name), [DAY])
                 else:
                     replace(rows, self.raw_path(name))
 
